@@ -34,8 +34,11 @@ def _norm(value):
     if value is pd.NaT:
         return None
     if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime().isoformat(sep=" ")
+        value = value.to_pydatetime()
     if isinstance(value, dt.datetime):
+        # dates arrive as midnight timestamps from DuckDB and as dates from Spark
+        if value.time() == dt.time(0):
+            return value.date().isoformat()
         return value.isoformat(sep=" ")
     if isinstance(value, dt.date):
         return value.isoformat()
