@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.tillroll.output.dir"
@@ -61,3 +63,19 @@ def output_dir(spark: SparkSession) -> str:
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is not installed.
+
+    On a cluster the package is installed on the executors or shipped with
+    ``--py-files``; a session started from a source checkout instead points
+    its workers at the checkout.  Called before building a Python function.
+    """
+    import tillroll
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(tillroll.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
