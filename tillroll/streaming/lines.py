@@ -25,8 +25,12 @@ from tillroll.sources.tables import publish_table, read_published
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw lines of the parquet files under ``landing`` (a folder or glob), oldest files first."""
+def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 64) -> DataFrame:
+    """Raw lines of the parquet files under ``landing`` (a folder or glob), oldest files first.
+
+    Results do not depend on how files are grouped into micro-batches; larger
+    groups mean fewer batches and less per-batch overhead.
+    """
     return (
         spark.readStream.schema(RAW_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -61,9 +65,9 @@ class MonthlyRevenueStream:
     """Monthly completed revenue and distinct orders, kept current as lines stream in.
 
     The stream keeps one running revenue total per (month, invoice); each
-    micro-batch writes the totals it changed under its batch id and then
-    rebuilds only the months it touched, replacing those month partitions of
-    the result table in place.  Late lines update their month whatever its age.
+    micro-batch writes the totals it changed under its batch id, partitioned by
+    month, and then rebuilds only the months it touched (reading only their
+    partitions), replacing those month partitions of the result table in place.  Late lines update their month whatever its age.
     """
 
     def __init__(self, spark: SparkSession, landing: str, root: str, checkpoint: str):
@@ -75,7 +79,8 @@ class MonthlyRevenueStream:
         self.monthly_path = f"{self.root}/monthly_revenue"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(self.root, "invoice_totals", batch_id))
+        path = _batch_path(self.root, "invoice_totals", batch_id)
+        batch.write.mode("overwrite").partitionBy("year_month").parquet(path)
         months = [r["year_month"] for r in batch.select("year_month").distinct().collect()]
         if months:
             self._rebuild(months)
