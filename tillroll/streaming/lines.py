@@ -115,7 +115,9 @@ class CleanLinesStream:
 
     One stream appends each batch's new lines, with their derived columns,
     under its batch id; lines with a description are final.  A second stream
-    keeps the number of lines per (code, description).  After a run, lines
+    keeps the number of lines per (code, description).  Stored lines are
+    partitioned by whether they carry a description, so the refill reads only
+    the lines without one.  After a run, lines
     without a description are filled from the counts as they stand, the code's
     most frequent description (ties: smallest text) or 'UNKNOWN ITEM', and
     published as a new version; only these lines are rewritten.
@@ -128,8 +130,8 @@ class CleanLinesStream:
         self.checkpoint = checkpoint.rstrip("/")
 
     def _write_lines(self, batch: DataFrame, batch_id: int) -> None:
-        cleaning.add_derived(batch).write.mode("overwrite").parquet(
-            _batch_path(self.root, "lines", batch_id))
+        lines = cleaning.add_derived(batch).withColumn("described", F.col("description").isNotNull())
+        lines.write.mode("overwrite").partitionBy("described").parquet(_batch_path(self.root, "lines", batch_id))
 
     def _write_counts(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(self.root, "description_counts", batch_id))
@@ -150,15 +152,18 @@ class CleanLinesStream:
         self._refresh_filled()
         return self.result()
 
-    def _stored_lines(self) -> DataFrame:
-        return self.spark.read.schema(LINES_SCHEMA).parquet(f"{self.root}/lines").select(*LINES_COLUMNS)
+    def _stored_lines(self, described: bool) -> DataFrame:
+        """Stored lines with (or without) a description; only that partition is read."""
+        lines = self.spark.read.parquet(f"{self.root}/lines")
+        return lines.where(F.col("described") == F.lit(described)).select(
+            *[F.col(f.name).cast(f.dataType) for f in LINES_SCHEMA.fields])
 
     def _refresh_filled(self) -> None:
         counts = self.spark.read.parquet(f"{self.root}/description_counts")
         current = counts.groupBy("stock_code", "description").agg(F.max_by("n", "batch_id").alias("n"))
         best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("description").alias("d")))
         modal = current.groupBy("stock_code").agg(best["d"].alias("modal_description"))
-        missing = self._stored_lines().where(F.col("description").isNull())
+        missing = self._stored_lines(described=False)
         filled = (
             missing.join(modal, "stock_code", "left")
             .withColumn("description", F.coalesce("modal_description", F.lit(UNKNOWN_DESCRIPTION)))
@@ -172,4 +177,4 @@ class CleanLinesStream:
         fs = versions.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         latest = sorted(s.getPath().getName() for s in fs.listStatus(versions) if s.isDirectory())[-1]
         filled = read_published(self.spark, f"{self.root}/filled_lines/{latest}", LINES_SCHEMA)
-        return self._stored_lines().where(F.col("description").isNotNull()).unionByName(filled)
+        return self._stored_lines(described=True).unionByName(filled)
