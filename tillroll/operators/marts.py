@@ -106,15 +106,17 @@ def customers(summary: DataFrame, log: DataFrame, coefficients: DataFrame) -> Da
     return without_nan(segments.crossJoin(churn).crossJoin(importance))
 
 
-def models(log: DataFrame, sales_results: DataFrame, demand_results: DataFrame, example_products: DataFrame) -> DataFrame:
-    """The scoreboard with the sales test-week series and each example product's demand series."""
+def models(log: DataFrame, sales_results: DataFrame, demand_results: DataFrame) -> DataFrame:
+    """The scoreboard with the sales test-week series and each example product's demand series.
+
+    ``demand_results`` holds the test rows of the example products with their description.
+    """
     scores = metrics.model_scores(log)
     weeks = sales_results.agg(ordered_records(
         ("week_start", "actual_revenue", "predicted_revenue", "naive_prediction"), [("week_start", False)],
     ).alias("test_weeks"))
     per_product = (
-        demand_results.join(F.broadcast(example_products.select("stock_code", "description")), "stock_code")
-        .groupBy("stock_code")
+        demand_results.groupBy("stock_code")
         .agg(
             F.first("description").alias("description"),
             ordered_records(("week_start", "actual_quantity", "predicted_quantity", "naive_prediction"),

@@ -59,7 +59,7 @@ def models_document(spark: SparkSession, source_dir: str) -> DataFrame:
     demand = forecast_jobs.demand_forecast_run(spark, source_dir)
     price_jobs.price_estimation(spark, source_dir)
     customer_jobs.churn_run(spark, source_dir)
-    return marts.models(current_metrics_log(spark, source_dir), sales.results, demand.results, demand.examples)
+    return marts.models(current_metrics_log(spark, source_dir), sales.results, demand.results)
 
 
 def recommendations_document(spark: SparkSession, source_dir: str) -> DataFrame:
