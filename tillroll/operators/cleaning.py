@@ -183,7 +183,7 @@ def data_profile(cleaned: DataFrame, purchase_lines: DataFrame) -> DataFrame:
 
 
 # DuckDB statement of the cleaned lines over views invoice_log_y1 and
-# invoice_log_y2, the common prefix of the reference SQL of every query.
+# invoice_log_y2, the common prefix of the checking SQL of every query.
 CLEANED_LINES_SQL = """
 WITH raw AS (
   SELECT invoice, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
