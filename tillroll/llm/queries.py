@@ -10,8 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import tree_bpe
-from tillroll.session import share_package
+from tillroll.llm import token_store, tree_bpe
+from tillroll.session import checkpoint_dir, share_package
+from tillroll.sources.tables import new_version_path
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -29,3 +30,10 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count and digests of every document's byte-level BPE ids and decoded text."""
     docs = table(spark, source_dir, "documents")
     return tree_bpe.encoding_digests(tree_bpe.encode_and_decode(docs, vocabulary("byte_bpe_50k.json")))
+
+
+def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in a compressed token store."""
+    path = new_version_path(checkpoint_dir(spark), "token_store")
+    token_store.write_tokens(table(spark, source_dir, "documents"), vocabulary("word_bpe_49k.json"), path)
+    return token_store.read_tokens(spark, path, with_ids=False)
