@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import token_store, tree_bpe
+from tillroll.llm import fingerprints, quality_pu, token_store, tree_bpe
+from tillroll.llm.folds import fold
 from tillroll.session import checkpoint_dir, share_package
 from tillroll.sources.tables import new_version_path
 
@@ -37,3 +39,29 @@ def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_version_path(checkpoint_dir(spark), "token_store")
     token_store.write_tokens(table(spark, source_dir, "documents"), vocabulary("word_bpe_49k.json"), path)
     return token_store.read_tokens(spark, path, with_ids=False)
+
+
+def edited_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its half-edited text."""
+    return fingerprints.fingerprint_edits(table(spark, source_dir, "documents"))
+
+
+QUALITY_FOLDS, QUALITY_HELD_OUT, QUALITY_THRESHOLD = 5, 0, 0.3
+
+
+def quality_model(spark: SparkSession, source_dir: str) -> quality_pu.QualityModel | None:
+    """The quality model fitted on all tables but the held-out fold's labels."""
+    labels = table(spark, source_dir, "labels").where(fold("doc_id", QUALITY_FOLDS) != QUALITY_HELD_OUT)
+    return quality_pu.train_quality(table(spark, source_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score and verdict of every document, with one fold of labels held out."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = quality_pu.score_quality(docs, quality_model(spark, source_dir))
+    return scored.select(
+        "doc_id",
+        (fold("doc_id", QUALITY_FOLDS) == QUALITY_HELD_OUT).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
