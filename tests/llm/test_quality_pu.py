@@ -49,5 +49,5 @@ def test_tables_with_odd_rows(spark):
     assert scored.quality_score.between(0, 1).all()
     assert quality_pu.train_quality(docs, labels.limit(0)) is None
     assert quality_pu.train_quality(docs.limit(0), labels) is None
-    assert quality_pu.score_quality(docs, None).where("quality_score = 1").count() == len(rows)
+    assert quality_pu.score_quality(docs, None).toPandas().quality_score.eq(1).sum() == len(rows)
     assert quality_pu.score_quality(docs.limit(0), model).count() == 0

@@ -75,6 +75,8 @@ class QualityModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: list[np.ndarray]
+    shift: float = 0.0
+    slope: float = 1.0
 
     def _layers(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         w, b, v, c = self.weights
@@ -83,13 +85,30 @@ class QualityModel:
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """The probability that each text is good."""
-        return _sigmoid(self._layers(np.clip((features - self.mean) / self.scale, -8, 8))[1])
+        return _sigmoid(self.slope * self._margins(features) + self.shift)
+
+    def _margins(self, features: np.ndarray) -> np.ndarray:
+        return self._layers(np.clip((features - self.mean) / self.scale, -8, 8))[1]
+
+    def calibrate(self, good: np.ndarray, unlabelled: np.ndarray, prior: float) -> None:
+        """Put even odds between the two classes, nearer to the good one.
+
+        The good side starts at the lowest half hundredth of trusted texts; the
+        bad side is the middle of the share of unlabelled texts that the prior
+        calls bad.  Classes that overlap keep the odds of the network.
+        """
+        high = np.quantile(self._margins(good), 0.005)
+        low = np.quantile(self._margins(unlabelled), (1 - prior) / 2)
+        if high > low:
+            self.slope = 8 / (high - low)
+            self.shift = -self.slope * (high - 0.25 * (high - low))
 
 
 def fit_pu(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = STEPS, seed: int = 7) -> QualityModel:
     """Minimise the non-negative risk by Adam steps on mini-batches."""
     rng = np.random.default_rng(seed)
     mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
+    raw = good, unlabelled
     good, unlabelled = (np.clip((x - mean) / scale, -8, 8) for x in (good, unlabelled))
     width = good.shape[1]
     weights = [rng.normal(0, width ** -0.5, (width, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(1)]
@@ -113,6 +132,7 @@ def fit_pu(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
             m += 0.1 * (g - m)
             v += 0.001 * (g * g - v)
             w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+    model.calibrate(*raw, prior)
     return model
 
 
@@ -155,7 +175,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     quality_score is replaced.  Without a model every score is 1: nothing is
     known against any text.
     """
-    docs = docs.drop("quality_score")
+    docs = docs.select([c for c in docs.columns if c != "quality_score"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -201,4 +201,4 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return store.join(shards, "shard").mapInArrow(run, schema)
+    return store.join(F.broadcast(shards), "shard").mapInArrow(run, schema)
