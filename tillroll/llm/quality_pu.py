@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.folds import sample_ids
 from tillroll.llm.text_arrays import mix, text_buffer, text_slices, words_of
@@ -182,5 +183,5 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
             scores = model.score(text_features(*text_buffer(batch.column("text")))) if model else np.ones(len(batch))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "quality_score"])
 
-    schema = docs.schema.add("quality_score", "double")
+    schema = T.StructType([*docs.schema.fields, T.StructField("quality_score", T.DoubleType())])
     return docs.mapInArrow(run, schema)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fingerprints, quality_pu, token_store, tree_bpe
+from tillroll.llm import fingerprints, quality_pu, token_store, toxicity, tree_bpe
 from tillroll.llm.folds import fold
 from tillroll.session import checkpoint_dir, share_package
 from tillroll.sources.tables import new_version_path
@@ -65,3 +65,24 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+TOXICITY_FOLDS, TOXICITY_HELD_OUT, TOXICITY_THRESHOLD = 3, 1, 0.7
+
+
+def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model fitted without the held-out fold's labels."""
+    labels = table(spark, source_dir, "labels").where(fold("doc_id", TOXICITY_FOLDS) != TOXICITY_HELD_OUT)
+    return toxicity.train_toxicity(table(spark, source_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document, with one fold of labels held out."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, source_dir))
+    return scored.select(
+        "doc_id",
+        (fold("doc_id", TOXICITY_FOLDS) == TOXICITY_HELD_OUT).alias("held_out"),
+        F.col("toxicity_score").alias("score"),
+        (F.col("toxicity_score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+    )
