@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fingerprints, quality_pu, token_store, toxicity, tree_bpe
+from tillroll.llm import fingerprints, jaccard_join, quality_pu, token_store, toxicity, tree_bpe
 from tillroll.llm.folds import fold
 from tillroll.session import checkpoint_dir, share_package
 from tillroll.sources.tables import new_version_path
@@ -86,3 +86,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("toxicity_score").alias("score"),
         (F.col("toxicity_score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def overlapping_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Components of documents whose three-word shingles overlap by nine tenths."""
+    return jaccard_join.jaccard_components(table(spark, source_dir, "documents"), width=3, percent=90)
