@@ -45,8 +45,7 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     kinds = np.bincount(np.repeat(np.arange(rows) * KINDS, sizes) + _KIND[data], minlength=rows * KINDS)
     words = words_of(data, offsets)
     counts, owner = np.diff(words.ptr), words.owners()
-    ends = np.append(words.starts[1:], len(data))
-    lengths = np.minimum(np.minimum(ends, offsets[1:][owner]) - words.starts, LENGTHS) - 1
+    lengths = np.minimum(words.ends - words.starts, LENGTHS) - 1
     spread = np.bincount(owner * LENGTHS + lengths, minlength=rows * LENGTHS).reshape(rows, LENGTHS)
     same = (words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])
     repeats = np.bincount(owner[1:][same], minlength=rows)

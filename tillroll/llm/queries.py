@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fingerprints, jaccard_join, quality_pu, token_store, toxicity, tree_bpe
+from tillroll.llm import class_ngrams, fingerprints, jaccard_join, quality_pu, token_store, toxicity, tree_bpe
 from tillroll.llm.folds import fold
 from tillroll.session import checkpoint_dir, share_package
 from tillroll.sources.tables import new_version_path
@@ -91,3 +91,13 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def overlapping_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Components of documents whose three-word shingles overlap by nine tenths."""
     return jaccard_join.jaccard_components(table(spark, source_dir, "documents"), width=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probabilities of every document by a class-based bigram model; one fold in seven is held out."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 7) == 2
+    scored = class_ngrams.score_texts(docs, ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -51,7 +51,7 @@ class Words:
     hashes: np.ndarray
     ptr: np.ndarray
     starts: np.ndarray
-    data: np.ndarray
+    ends: np.ndarray
 
     def owners(self) -> np.ndarray:
         """The document number of each word."""
@@ -88,7 +88,8 @@ def text_slices(
 def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Find and hash the words of the documents in ``data``."""
     if not len(data):
-        return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64), np.empty(0, np.int64), data)
+        none = np.empty(0, np.int64)
+        return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64), none, none)
     inside = ~_SPACE[data]
     goes_on = np.empty_like(inside)
     goes_on[0] = False
@@ -96,13 +97,14 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     firsts = offsets[:-1]
     goes_on[firsts[firsts < len(data)]] = False
     starts = np.flatnonzero(inside & ~goes_on)
+    ends = np.flatnonzero(inside & ~np.append((inside & goes_on)[1:], False)) + 1
     ptr = np.searchsorted(starts, offsets)
     if not len(starts):
-        return Words(np.empty(0, np.uint64), ptr, starts, data)
+        return Words(np.empty(0, np.uint64), ptr, starts, ends)
     spans = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
     codes = _BYTE[data[starts[0]:]] * _power_table(int(spans.max()))[place]
-    return Words(mix(np.add.reduceat(codes, starts - starts[0])), ptr, starts, data)
+    return Words(mix(np.add.reduceat(codes, starts - starts[0])), ptr, starts, ends)
 
 
 def shingles_of(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
