@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import class_ngrams, fingerprints, jaccard_join, quality_pu, token_store, toxicity, tree_bpe
+from tillroll.llm import (
+    class_ngrams,
+    decontamination,
+    fingerprints,
+    jaccard_join,
+    license_scan,
+    quality_pu,
+    token_store,
+    toxicity,
+    tree_bpe,
+)
 from tillroll.llm.folds import fold
 from tillroll.session import checkpoint_dir, share_package
 from tillroll.sources.tables import new_version_path
@@ -101,3 +111,15 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items found in documents: one row per document and item."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    marked = decontamination.mark_leaks(docs, table(spark, source_dir, "benchmark"))
+    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices found in documents: one row per document and licence."""
+    return license_scan.scan_licenses(table(spark, source_dir, "documents"))
