@@ -81,22 +81,20 @@ def sales_features(weekly: DataFrame) -> DataFrame:
 def positional_split(df: DataFrame, test_rows: int = 15, val_rows: int = 12, order: str = "week_start") -> DataFrame:
     """Label the last ``test_rows`` rows 'test', the ``val_rows`` before 'validation', the rest 'train'.
 
-    Fails at run time when there are not more rows than test and validation need.
+    Fails when there are not more rows than test and validation need.  Meant
+    for calendar series, which have one row per period.
     """
-    newest_first = Window.orderBy(F.desc(order))
-    rn = F.row_number().over(newest_first)
-    total = F.count(F.lit(1)).over(Window.partitionBy())
+    needed = test_rows + val_rows + 1
+    total = df.count()
+    if total < needed:
+        raise ValueError(f"a chronological split needs at least {needed} rows, got {total}")
+    rn = F.row_number().over(Window.orderBy(F.desc(order)))
     label = (
         F.when(rn <= test_rows, F.lit("test"))
         .when(rn <= test_rows + val_rows, F.lit("validation"))
         .otherwise(F.lit("train"))
     )
-    needed = test_rows + val_rows + 1
-    checked = F.when(
-        total < needed,
-        F.raise_error(F.lit(f"a chronological split needs at least {needed} rows")),
-    ).otherwise(label)
-    return df.withColumn("split", checked)
+    return df.withColumn("split", label)
 
 
 def sales_split(features: DataFrame, test_rows: int = 15, val_rows: int = 12) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import kpis
 from tillroll.plans.cleaning_jobs import (
     TRANSACTIONS_TABLE,
-    load_transactions,
-    publish_cleaned,
+    load_transactions_table,
     require_table,
 )
 from tillroll.plans.lines import cleaned_lines
@@ -60,6 +59,5 @@ def run_all(spark: SparkSession, root: str | None = None) -> DataFrame:
 
 def run_business_queries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean, publish the transactions table, then run and save every named query."""
-    publish_cleaned(spark, source_dir)
-    load_transactions(spark)
+    load_transactions_table(spark, source_dir)
     return run_all(spark).select("query", F.col("result_rows").cast("bigint"))

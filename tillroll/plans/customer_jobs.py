@@ -76,6 +76,11 @@ def segment_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.segment_share(clustering(spark, source_dir).summary)
 
 
+def publish_churn_dataset(spark: SparkSession, features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Features and label of each customer as one published table."""
+    return publish_table(features.join(labels, "customer_id"), output_dir(spark), "churn_features_and_labels")
+
+
 class ChurnRun:
     """Churn features, labels, split, both models and their scores for one log."""
 
@@ -83,11 +88,10 @@ class ChurnRun:
         purchases = purchase_lines(spark, source_dir)
         cleaned = cleaned_lines(spark, source_dir)
         dates = churn.cutoff_dates(purchases).checkpoint()
-        self.features = churn.churn_features(purchases, cleaned, dates).checkpoint()
-        self.labels = churn.churn_labels(purchases, self.features, dates).checkpoint()
-        self.split = churn.stratified_split(self.labels).checkpoint()
-        dataset = self.features.join(self.labels, "customer_id")
-        self.dataset = publish_table(dataset, output_dir(spark), "churn_features_and_labels")
+        features = churn.churn_features(purchases, cleaned, dates).checkpoint()
+        labels = churn.churn_labels(purchases, features, dates).checkpoint()
+        self.split = churn.stratified_split(labels).checkpoint()
+        self.dataset = publish_churn_dataset(spark, features, labels)
         with_split = self.dataset.join(self.split.select("customer_id", "split"), "customer_id")
         predictions, self.logistic, _ = churn.fit_churn_models(with_split)
         self.predictions = predictions.checkpoint()
@@ -110,11 +114,12 @@ def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Churned flag of each customer with history before the cutoff."""
+    """Churned flag of each customer with history before the cutoff, published with the features."""
     purchases = purchase_lines(spark, source_dir)
     dates = churn.cutoff_dates(purchases)
-    features = churn.churn_features(purchases, cleaned_lines(spark, source_dir), dates)
-    return churn.churn_labels(purchases, features, dates)
+    features = churn.churn_features(purchases, cleaned_lines(spark, source_dir), dates).checkpoint()
+    labels = churn.churn_labels(purchases, features, dates)
+    return publish_churn_dataset(spark, features, labels).select(*labels.columns)
 
 
 def churn_split(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
-from tillroll.schema import SHEET_TABLES
+from tillroll.schema import LINES_SCHEMA, SHEET_TABLES
+from tillroll.session import output_dir
 from tillroll.sources.metrics_log import read_metrics_log
 from tillroll.sources.sheets import read_sheet, read_sheets, sheet_paths
+from tillroll.sources.tables import read_published, write_version
+from tillroll.sources.versions import find_version, record_version, source_state
+
+CLEANED_TABLE = "cleaned_lines"
+PURCHASES_TABLE = "purchases"
 
 
 def sheets(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -21,14 +27,36 @@ def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_sheets(spark, sheet_paths(source_dir, SHEET_TABLES))
 
 
+def lines_state(spark: SparkSession, source_dir: str) -> str:
+    """The state of the sheet files that stored line tables are matched with."""
+    return source_state(spark, sheet_paths(source_dir, SHEET_TABLES))
+
+
+def publish_lines(spark: SparkSession, source_dir: str, name: str, lines: DataFrame, root: str | None = None) -> DataFrame:
+    """Publish a line table by month and record which sheet files it was made from."""
+    root = root or output_dir(spark)
+    state = lines_state(spark, source_dir)
+    published, path = write_version(lines, root, name, partition_by=["year_month"], schema=LINES_SCHEMA)
+    record_version(spark, root, name, state, path)
+    return published
+
+
+def _stored_lines(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
+    """The stored table ``name`` if it matches the sheet files as they are now, else a new one."""
+    path = find_version(spark, output_dir(spark), name, lines_state(spark, source_dir))
+    if path:
+        return read_published(spark, path, LINES_SCHEMA)
+    return publish_lines(spark, source_dir, name, build())
+
+
 def cleaned_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned lines with derived columns."""
-    return cleaning.clean(raw_lines(spark, source_dir))
+    """The cleaned lines with derived columns; the sheets are cleaned once per state of their files."""
+    return _stored_lines(spark, source_dir, CLEANED_TABLE, lambda: cleaning.clean(raw_lines(spark, source_dir)))
 
 
 def purchase_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The strict purchase subset of the cleaned lines."""
-    return cleaning.purchases(cleaned_lines(spark, source_dir))
+    """The strict purchase subset of the cleaned lines, stored like them."""
+    return _stored_lines(spark, source_dir, PURCHASES_TABLE, lambda: cleaning.purchases(cleaned_lines(spark, source_dir)))
 
 
 def metrics_log(spark: SparkSession, source_dir: str, name: str = "model_metrics") -> DataFrame:

@@ -1,44 +1,47 @@
-"""Results shared by the jobs of one application.
+"""Results shared by jobs: model runs and the current metrics log.
 
 A model run (a clustering, a churn fit) feeds several published tables; the
-jobs of one application reuse the run for the same input folder instead of
-training again.  The metrics log is versioned: each merge publishes a new
-version, and later jobs of the application read the latest one.
+jobs of one application reuse the run as long as the source files stay as they
+are.  The metrics log is versioned: each merge publishes a new version, which
+later jobs read, also those of other applications.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.lines import metrics_log
+from tillroll.plans.lines import lines_state, metrics_log
 from tillroll.session import output_dir
-from tillroll.sources.tables import publish_table
+from tillroll.sources.tables import read_published, write_version
+from tillroll.sources.versions import find_version, record_version, source_state
+
+METRICS_TABLE = "model_metrics"
 
 _results: dict = {}
 
 
-def _key(spark: SparkSession, source_dir: str, name: str):
-    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), name)
+def shared(spark: SparkSession, source_dir: str, name: str, build):
+    """The result ``name``, built once per application and state of the sheet files."""
+    key = (spark.sparkContext.applicationId, output_dir(spark), name)
+    state = lines_state(spark, source_dir)
+    if key not in _results or _results[key][0] != state:
+        _results[key] = state, build()
+    return _results[key][1]
 
 
-def shared(spark: SparkSession, source_dir: str, name: str, build):
-    """The result ``name`` for this input folder, built once per application."""
-    key = _key(spark, source_dir, name)
-    if key not in _results:
-        _results[key] = build()
-    return _results[key]
+def _stored_log_state(spark: SparkSession, source_dir: str) -> str:
+    return source_state(spark, [f"{source_dir.rstrip('/')}/{METRICS_TABLE}.parquet"])
 
 
 def current_metrics_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The latest published metrics log of this application, else the stored one."""
-    key = _key(spark, source_dir, "metrics_log")
-    if key in _results:
-        return _results[key]
-    return metrics_log(spark, source_dir)
+    """The latest log merged from the stored one, else the stored one."""
+    stored = metrics_log(spark, source_dir)
+    path = find_version(spark, output_dir(spark), METRICS_TABLE, _stored_log_state(spark, source_dir))
+    return read_published(spark, path, stored.schema) if path else stored
 
 
 def publish_metrics_log(spark: SparkSession, source_dir: str, merged: DataFrame) -> DataFrame:
     """Write ``merged`` as a new version of the metrics log and make it current."""
-    published = publish_table(merged, output_dir(spark), "model_metrics")
-    _results[_key(spark, source_dir, "metrics_log")] = published
+    published, path = write_version(merged, output_dir(spark), METRICS_TABLE)
+    record_version(spark, output_dir(spark), METRICS_TABLE, _stored_log_state(spark, source_dir), path)
     return published

@@ -33,15 +33,24 @@ def publish_table(
     Returns the published table read back from storage, with the columns in
     the order of ``df`` (partition columns are stored in folder names).
     """
-    spark = df.sparkSession
+    return write_version(df, root, name, partition_by, schema)[0]
+
+
+def write_version(
+    df: DataFrame, root: str, name: str, partition_by=None, schema: T.StructType | None = None
+) -> tuple[DataFrame, str]:
+    """``publish_table``, returning the version's folder as well."""
     path = new_version_path(root, name)
-    writer = df.write.mode("errorifexists").format("parquet")
+    schema = schema or df.schema
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    published = read_published(spark, path, schema or df.schema)
+        # Brings the rows of a folder together; adaptive execution splits large ones.
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer.mode("errorifexists").format("parquet").save(path)
+    published = read_published(df.sparkSession, path, schema)
     published.createOrReplaceTempView(name)
-    return published
+    return published, path
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
