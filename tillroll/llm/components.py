@@ -2,35 +2,83 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import stored
 
+LOCAL_LINKS = 2_000_000
+
+
+def contract(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join every node of ``a`` and ``b`` to the smallest node it is connected with."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    u, v = places[:len(a)], places[len(a):]
+    label = np.arange(len(nodes))
+    while True:
+        low = np.minimum(label[u], label[v])
+        new = label.copy()
+        np.minimum.at(new, label[u], low)
+        np.minimum.at(new, label[v], low)
+        while not np.array_equal(new, new[new]):
+            new = new[new]
+        if np.array_equal(new, label):
+            break
+        label = new
+    linked = label != np.arange(len(nodes))
+    return nodes[linked], nodes[label[linked]]
+
+
+def _contract_partitions(links: DataFrame) -> DataFrame:
+    """``contract`` within each task, before anything is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b = [], []
+        for batch in batches:
+            a.append(batch.column(0).to_numpy())
+            b.append(batch.column(1).to_numpy())
+            if sum(map(len, a)) > LOCAL_LINKS:
+                x, y = contract(np.concatenate(a), np.concatenate(b))
+                if len(x) > LOCAL_LINKS // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["node", "lower"])
+                    x, y = x[:0], y[:0]
+                a, b = [x], [y]
+        if a:
+            x, y = contract(np.concatenate(a), np.concatenate(b))
+            yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["node", "lower"])
+
+    return links.mapInArrow(run, "node long, lower long")
+
+
+def _finished(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none."""
+    ends = links.select("node", "lower").union(links.select("lower", F.lit(None).cast("long")))
+    state = ends.groupBy("node").agg(F.min("lower").alias("low"), F.max("lower").alias("high"), F.count_if(F.col("lower").isNull()).alias("root"))
+    return state.where("low != high or (low is not null and root > 0)").isEmpty()
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: node, component.
 
-    Takes the first two columns of ``links`` as ids.  Every pass lets each node
-    hand the smallest id it knows to its larger neighbours, then to its smaller
+    Takes the first two columns of ``links``, ids of type long.  Links are
+    contracted within each task first.  Every further pass lets each node hand
+    the smallest id it knows to its larger neighbours, then to its smaller
     ones; both halves keep the components and shorten the paths, until each
     node points at the smallest of its component.  A node with very many links
     only adds rows to two joins.
     """
     a, b = links.columns[:2]
-    ordered = lambda x, y: (F.greatest(x, y).alias("node"), F.least(x, y).alias("lower"))
-    links = stored(links.select(*ordered(F.col(a), F.col(b))).where("node != lower").distinct(), "links")
-    state = None
-    while True:
+    links = stored(_contract_partitions(links.select(a, b).where(F.col(a) != F.col(b))), "links")
+    while not _finished(links):
         both = links.union(links.select(F.col("lower").alias("node"), F.col("node").alias("lower")))
         least = both.groupBy("node").agg(F.min("lower").alias("low")).select("node", F.least("node", "low").alias("low"))
         up = both.where("lower > node").join(least, "node").select(F.col("lower").alias("node"), F.col("low").alias("lower"))
-        up = up.where("node != lower").distinct()
         low = up.groupBy("node").agg(F.min("lower").alias("low"))
-        down = up.join(low, "node").select(F.col("lower").alias("node"), F.col("low").alias("lower"))
-        links = stored(down.union(low.select("node", F.col("low").alias("lower"))).where("node != lower").distinct(), "links")
-        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("node", "lower") % 1_000_003)).first()
-        if state == before:
-            break
-    roots = links.select(F.col("lower").alias("node"), F.col("lower").alias("component")).distinct()
-    return links.select("node", F.col("lower").alias("component")).union(roots)
+        down = up.join(low, "node").where("lower != low").select(F.col("lower").alias("node"), F.col("low").alias("lower"))
+        links = stored(_contract_partitions(down.union(low.select("node", F.col("low").alias("lower")))), "links")
+    roots = links.select(F.col("lower").alias("node"), F.col("lower").alias("component"))
+    return links.select("node", F.col("lower").alias("component")).union(roots).distinct()
