@@ -29,8 +29,8 @@ from tillroll.llm.storage import stored
 from tillroll.llm.text_arrays import text_buffer, text_slices, words_of
 
 SLICE_BYTES = 8 << 20
-ENDINGS = 1024
-FREQUENT = 1000
+ENDINGS = 512
+FREQUENT = 512
 UNITS = ENDINGS + FREQUENT
 CLASSES = 48
 SWEEPS = 12
