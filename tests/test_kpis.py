@@ -11,6 +11,7 @@ CASES = [
     (business.order_count, kpis.ORDER_COUNT_SQL, False),
     (business.active_customers, kpis.ACTIVE_CUSTOMERS_SQL, False),
     (business.monthly_revenue, kpis.MONTHLY_REVENUE_SQL, True),
+    (business.revenue_year_over_year, kpis.REVENUE_YEAR_OVER_YEAR_SQL, True),
     (business.average_order_value, kpis.AVERAGE_ORDER_VALUE_SQL, False),
     (business.top_products_by_quantity, kpis.TOP_PRODUCTS_BY_QUANTITY_SQL, True),
     (business.top_products_by_revenue, kpis.TOP_PRODUCTS_BY_REVENUE_SQL, True),
@@ -39,3 +40,12 @@ def test_run_business_queries_saves_every_query(spark):
     assert out["top_products_by_quantity"] == 15
     for name in kpis.BUSINESS_QUERIES:
         assert spark.table(name).count() == out[name]
+
+
+def test_one_year_is_still_compared_with_the_year_before(spark):
+    monthly = spark.createDataFrame(
+        [("2022-03", 50.0, 2), ("2023-03", 75.0, 3), ("2023-04", 5.0, 1)],
+        "year_month string, monthly_revenue double, order_count bigint")
+    got = kpis.revenue_year_over_year(monthly, 2023).collect()
+    assert got == [("2023-03", 75.0, 3, 50.0, 50.0), ("2023-04", 5.0, 1, None, None)]
+    assert kpis.revenue_year_over_year(monthly, 2019).count() == 0

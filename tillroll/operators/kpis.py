@@ -48,6 +48,26 @@ def monthly_revenue(transactions: DataFrame) -> DataFrame:
     )
 
 
+def revenue_year_over_year(monthly: DataFrame, year: int | None = None) -> DataFrame:
+    """``monthly_revenue`` next to the same month a year earlier, for one ``year`` or all.
+
+    The change is in percent; it is null without revenue in the earlier month.
+    """
+    month = F.to_date(F.concat("year_month", F.lit("-01")))
+    earlier = monthly.select(
+        F.date_format(F.add_months(month, 12), "yyyy-MM").alias("year_month"),
+        F.col("monthly_revenue").alias("previous_year_revenue"),
+    )
+    shown = monthly if year is None else monthly.where(F.col("year_month").startswith(f"{year:04d}-"))
+    gain = F.col("monthly_revenue") - F.col("previous_year_revenue")
+    return (
+        shown.join(earlier, "year_month", "left")
+        .withColumn("change_pct", F.try_divide(100 * gain, F.col("previous_year_revenue")))
+        .select("year_month", "monthly_revenue", "order_count", "previous_year_revenue", "change_pct")
+        .orderBy("year_month")
+    )
+
+
 def average_order_value(transactions: DataFrame) -> DataFrame:
     """Revenue per distinct completed invoice, rounded to 2 after dividing."""
     return completed(transactions).agg(
@@ -217,6 +237,18 @@ SELECT year_month, round(sum(revenue), 2) AS monthly_revenue, count(DISTINCT inv
 FROM completed GROUP BY year_month ORDER BY year_month
 """
 
+REVENUE_YEAR_OVER_YEAR_SQL = CLEANED_LINES_SQL + """
+, monthly AS (
+  SELECT year_month, round(sum(revenue), 2) AS monthly_revenue, count(DISTINCT invoice) AS order_count
+  FROM completed GROUP BY year_month
+)
+SELECT m.year_month, m.monthly_revenue, m.order_count, p.monthly_revenue AS previous_year_revenue,
+       100 * (m.monthly_revenue - p.monthly_revenue) / nullif(p.monthly_revenue, 0) AS change_pct
+FROM monthly m LEFT JOIN monthly p
+  ON p.year_month = strftime(CAST(m.year_month || '-01' AS DATE) - INTERVAL 1 YEAR, '%Y-%m')
+ORDER BY m.year_month
+"""
+
 AVERAGE_ORDER_VALUE_SQL = CLEANED_LINES_SQL + """
 SELECT round(sum(revenue) / count(DISTINCT invoice), 2) AS average_order_value FROM completed
 """

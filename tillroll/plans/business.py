@@ -41,6 +41,11 @@ revenue_by_hour = _on_cleaned(kpis.revenue_by_hour)
 monthly_active_customers = _on_cleaned(kpis.monthly_active_customers)
 
 
+def revenue_year_over_year(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Each month's revenue against the same month a year earlier, for all years or one."""
+    return kpis.revenue_year_over_year(monthly_revenue(spark, source_dir), year)
+
+
 def run_all(spark: SparkSession, root: str | None = None) -> DataFrame:
     """Run every named query against the published transactions table.
 

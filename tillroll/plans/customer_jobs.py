@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import churn, metrics, segments
+from tillroll.operators import churn, cohorts, metrics, segments
 from tillroll.plans.lines import cleaned_lines, purchase_lines
 from tillroll.plans.state import current_metrics_log, publish_metrics_log, shared
 from tillroll.session import output_dir
@@ -140,3 +140,14 @@ def churn_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logistic coefficient of each standardised feature, ascending."""
     return churn_run(spark, source_dir).coefficients.orderBy("coefficient", "feature")
+
+
+def churn_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coefficient and effect of each churn feature, and its mean for churned and retained customers."""
+    run = churn_run(spark, source_dir)
+    return churn.churn_drivers(run.dataset, run.coefficients)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returning customers and revenue of each first-purchase month, month by month."""
+    return cohorts.cohort_retention(purchase_lines(spark, source_dir))
