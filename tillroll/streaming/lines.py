@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.schema import LINES_COLUMNS, LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UNKNOWN_DESCRIPTION
-from tillroll.sources.tables import publish_table, read_published
+from tillroll.sources.tables import read_published, write_version
+from tillroll.sources.versions import find_version, record_version
 
+CLEANED_TABLE = "cleaned_lines"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -81,7 +83,8 @@ class MonthlyRevenueStream:
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         path = _batch_path(self.root, "invoice_totals", batch_id)
         batch.write.mode("overwrite").partitionBy("year_month").parquet(path)
-        months = [r["year_month"] for r in batch.select("year_month").distinct().collect()]
+        # The folder names tell the months; the batch itself is not computed again.
+        months = [r["year_month"] for r in self.spark.read.parquet(path).select("year_month").distinct().collect()]
         if months:
             self._rebuild(months)
 
@@ -113,14 +116,12 @@ class MonthlyRevenueStream:
 class CleanLinesStream:
     """Cleaned lines kept current as sheet files arrive.
 
-    One stream appends each batch's new lines, with their derived columns,
-    under its batch id; lines with a description are final.  A second stream
-    keeps the number of lines per (code, description).  Stored lines are
-    partitioned by whether they carry a description, so the refill reads only
-    the lines without one.  After a run, lines
-    without a description are filled from the counts as they stand, the code's
-    most frequent description (ties: smallest text) or 'UNKNOWN ITEM', and
-    published as a new version; only these lines are rewritten.
+    The stream appends each batch's new lines, with their derived columns,
+    under its batch id, and next to them how often each (code, description)
+    occurs in the batch.  After a run, lines without a description are filled
+    from the summed counts: the code's most frequent description (ties:
+    smallest text) or 'UNKNOWN ITEM'.  The result is published as a new version
+    of the cleaned line table.
     """
 
     def __init__(self, spark: SparkSession, landing: str, root: str, checkpoint: str):
@@ -130,51 +131,38 @@ class CleanLinesStream:
         self.checkpoint = checkpoint.rstrip("/")
 
     def _write_lines(self, batch: DataFrame, batch_id: int) -> None:
-        lines = cleaning.add_derived(batch).withColumn("described", F.col("description").isNotNull())
-        lines.write.mode("overwrite").partitionBy("described").parquet(_batch_path(self.root, "lines", batch_id))
-
-    def _write_counts(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(self.root, "description_counts", batch_id))
-
-    def run(self) -> DataFrame:
-        """Process every file not processed yet, refresh the filled lines, return the cleaned lines."""
-        _use_disk_state(self.spark)
-        lines = new_lines(line_stream(self.spark, self.landing))
-        _run(lines.writeStream.foreachBatch(self._write_lines), f"{self.checkpoint}/lines")
+        path = _batch_path(self.root, "lines", batch_id)
+        cleaning.add_derived(batch).write.mode("overwrite").parquet(path)
         counts = (
-            new_lines(line_stream(self.spark, self.landing))
+            self.spark.read.schema(LINES_SCHEMA).parquet(path)
             .where(F.col("description").isNotNull())
             .groupBy("stock_code", "description")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        _run(counts.writeStream.outputMode("update").foreachBatch(self._write_counts),
-             f"{self.checkpoint}/description_counts")
-        self._refresh_filled()
-        return self.result()
+        counts.write.mode("overwrite").parquet(_batch_path(self.root, "description_counts", batch_id))
 
-    def _stored_lines(self, described: bool) -> DataFrame:
-        """Stored lines with (or without) a description; only that partition is read."""
-        lines = self.spark.read.parquet(f"{self.root}/lines")
-        return lines.where(F.col("described") == F.lit(described)).select(
-            *[F.col(f.name).cast(f.dataType) for f in LINES_SCHEMA.fields])
+    def run(self) -> DataFrame:
+        """Process every file not processed yet, publish and return the cleaned lines."""
+        _use_disk_state(self.spark)
+        lines = new_lines(line_stream(self.spark, self.landing))
+        _run(lines.writeStream.foreachBatch(self._write_lines), f"{self.checkpoint}/lines")
+        published, path = write_version(self._filled(), self.root, CLEANED_TABLE, ["year_month"], LINES_SCHEMA)
+        record_version(self.spark, self.root, CLEANED_TABLE, self.checkpoint, path)
+        return published
 
-    def _refresh_filled(self) -> None:
+    def _filled(self) -> DataFrame:
+        """All lines so far, missing descriptions filled from all counts so far."""
         counts = self.spark.read.parquet(f"{self.root}/description_counts")
-        current = counts.groupBy("stock_code", "description").agg(F.max_by("n", "batch_id").alias("n"))
+        total = counts.groupBy("stock_code", "description").agg(F.sum("n").alias("n"))
         best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("description").alias("d")))
-        modal = current.groupBy("stock_code").agg(best["d"].alias("modal_description"))
-        missing = self._stored_lines(described=False)
-        filled = (
-            missing.join(modal, "stock_code", "left")
-            .withColumn("description", F.coalesce("modal_description", F.lit(UNKNOWN_DESCRIPTION)))
-            .select(*LINES_COLUMNS)
-        )
-        publish_table(filled, self.root, "filled_lines")
+        modal = total.groupBy("stock_code").agg(best["d"].alias("modal_description"))
+        lines = self.spark.read.schema(LINES_SCHEMA).parquet(f"{self.root}/lines").select(*LINES_COLUMNS)
+        known = F.col("description").isNotNull()
+        missing = lines.where(~known).join(modal, "stock_code", "left").withColumn(
+            "description", F.coalesce("modal_description", F.lit(UNKNOWN_DESCRIPTION)))
+        return lines.where(known).unionByName(missing.select(*LINES_COLUMNS))
 
     def result(self) -> DataFrame:
-        """Lines with a description as stored, plus the latest filled version of the others."""
-        versions = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/filled_lines")
-        fs = versions.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        latest = sorted(s.getPath().getName() for s in fs.listStatus(versions) if s.isDirectory())[-1]
-        filled = read_published(self.spark, f"{self.root}/filled_lines/{latest}", LINES_SCHEMA)
-        return self._stored_lines(described=True).unionByName(filled)
+        """The cleaned lines as the last finished run published them."""
+        path = find_version(self.spark, self.root, CLEANED_TABLE, self.checkpoint)
+        return read_published(self.spark, path, LINES_SCHEMA)
