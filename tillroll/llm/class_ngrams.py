@@ -48,20 +48,26 @@ def _from_planes(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes with an end token after each text, the words' endings, and tokens per text."""
+    data, offsets = text_buffer(texts)
+    words = words_of(data, offsets)
+    # The last three bytes of a word, fewer for shorter ones, name its ending.
+    last = [np.where(words.ends - k >= words.starts, data[words.ends - k], 0).astype(np.int64) for k in (1, 2, 3)]
+    tail = ((last[2] * 65_599 + last[1]) * 65_599 + last[0]) * 40_503 % 2_147_483_647 % ENDINGS
+    ends = words.ptr[1:]
+    return np.insert(words.hashes, ends, END), np.insert(tail, ends, 0).astype(np.int16), np.diff(words.ptr) + 1
+
+
 def code_corpus(docs: DataFrame, learn: Column) -> DataFrame:
     """One row per slice of about SLICE_BYTES of text; ``learn`` marks training rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, number = TaskContext.get().partitionId(), 0
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            data, offsets = text_buffer(batch.column("text"))
-            words = words_of(data, offsets)
-            # The last three bytes of a word, fewer for shorter ones, name its ending.
-            last = [np.where(words.ends - k >= words.starts, data[words.ends - k], 0).astype(np.int64) for k in (1, 2, 3)]
-            tail = (last[2] * 65_599 + last[1]) * 65_599 + last[0]
-            hashes = np.insert(words.hashes, words.ptr[1:], END)
-            tail = np.insert(tail * 40_503 % 2_147_483_647 % ENDINGS, words.ptr[1:], 0)
-            sizes = np.diff(words.ptr) + 1
+            # Parts of a slice are cut one by one, which bounds the working memory.
+            parts = [_tokens(part.column("text")) for part in text_slices([batch])]
+            hashes, tail, sizes = map(np.concatenate, zip(*parts))
             learnt = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), sizes)
             distinct, first, places, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
             order = np.argsort(-counts, kind="stable")  # frequent words get small numbers
@@ -73,7 +79,7 @@ def code_corpus(docs: DataFrame, learn: Column) -> DataFrame:
                 "learn": pa.array([batch.column("learn").to_pylist()], pa.list_(pa.bool_())),
                 "sizes": pa.array([sizes], pa.list_(pa.int64())),
                 "tokens": pa.array([_token_planes(rank[places])], pa.binary()),
-                "endings": pa.array([tail[first[order]].astype(np.int16)], pa.list_(pa.int16())),
+                "endings": pa.array([tail[first[order]]], pa.list_(pa.int16())),
                 "words": pa.array([distinct[order].view(np.int64)], pa.list_(pa.int64())),
                 "learnt": pa.array([np.bincount(rank[places], learnt, len(order)).astype(np.int32)], pa.list_(pa.int32())),
             })
