@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tillroll.llm.components import connected_components, contract
+from tillroll.llm.id_filter import possible_matches
 
 
 def plain(links):
@@ -43,3 +44,12 @@ def test_components(spark, partitions):
     assert len(got) == len(linked)
     assert {r.node: r.component for r in got} == {n: c for n, c in plain(links).items() if n in linked}
     assert connected_components(rows.limit(0)).count() == 0
+
+
+def test_the_id_filter_keeps_every_match_and_little_else(spark):
+    docs = spark.range(-500, 20_000).withColumnRenamed("id", "doc_id")
+    wanted = docs.where("doc_id % 40 = 0")
+    kept = possible_matches(docs, wanted)
+    assert kept.where("doc_id % 40 = 0").count() == wanted.count()
+    assert kept.count() < wanted.count() + 20
+    assert possible_matches(docs, wanted.limit(0)).count() == 0

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.id_filter import possible_matches
 from tillroll.llm.storage import stored
 from tillroll.llm.text_arrays import mix, shingles_of, text_buffer, text_slices, words_of
 
@@ -216,7 +217,7 @@ def jaccard_components(docs: DataFrame, width: int = 3, percent: int = 90) -> Da
     tiles = banded.join(blocks, ["component", "band"]).select(
         "doc_id", "component", "band", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     ).select("doc_id", F.xxhash64("component", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
-    texts = docs.select("doc_id", "text").join(tiles, "doc_id")
+    texts = possible_matches(docs.select("doc_id", "text"), members).join(tiles, "doc_id")
     links = connected_components(_compare_tiles(texts, width, threshold))
 
     classes = sets.select("set_a", "set_b", F.col("doc_id").alias("node")).join(links, "node", "left").select(
