@@ -43,12 +43,23 @@ def test_counts_and_held_out_scores(spark):
     assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark):
+    """Made-up words of one ending, too many to be frequent, stand in turn at two kinds of places."""
+    rng = random.Random(5)
+    kinds = [["".join(rng.choices("abcdefgh", k=7)) + "ing" for _ in range(600)] for _ in range(2)]
+    rows = [(k, " ".join(rng.choice(kinds[p % 2]) for p in range(60))) for k in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = class_ngrams.score_texts(docs, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").agg(F.sum("score"), F.sum("base_score")).first()
+    # Knowing whose turn it is halves the choice at each of 60 words.
+    assert got[0] - got[1] > 0.8 * math.log10(2) * 60 * 500
+
+
 def test_next_word_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
     labels = rng.integers(0, 4, 50)
     counts = rng.integers(1, 9, 50)
     tokens, words = (np.bincount(labels, w, 4) for w in (counts, None))
-    model = class_ngrams.ClassModel(np.empty(0, np.int64), labels, np.zeros((4, 4)), tokens, words, 0.6, 0, 0)
+    model = class_ngrams.ClassModel(np.zeros(1, np.int64), np.zeros((4, 4)), tokens, words, 0.6, 0, 0)
     known = np.bincount(labels, 10 ** model.emission(counts, labels), 4)
     assert known + 10 ** model.emission(np.zeros(4, int), np.arange(4)) == pytest.approx(np.ones(4))
 

@@ -1,22 +1,29 @@
 """A class-based bigram language model, trained and applied at corpus scale.
 
 The probability of a word is that of its class after the previous word's class,
-times that of the word within its class.  Classes come from exchange clustering:
-each unit moves to the class that raises the likelihood of the class bigrams
-most, until nothing moves.  Units are the most frequent words, and all other
-words by their ending, so that every word has a class, also one never seen.
+times that of the word within its class.  Every word of the training texts has a
+class of its own choice:
+
+1. Exchange clustering of a few units gives the first classes.  Units are the
+   most frequent words, and all other words by their ending.
+2. In each sweep over the corpus the slices count the classes next to each word.
+   The counts are summed per word, and every word takes the class whose
+   neighbours fit its own best.  Only tables of classes reach the driver.
+
+A word never seen in training takes the class that most words of its ending have.
 
 Every text ends with an end token.  An unknown word is one outcome per class,
 with the share that absolute discounting takes from the known words.
 
 The corpus is coded once into slices: distinct word hashes and, for every token,
-its word's number.  Word counts are summed over all slices and handed back to
-the slices that use the word, so no table of all words is ever in one place.
+its word's number.  Word counts and classes are found per word over all slices
+and handed back to the slices that use the word, so no table of all words is
+ever in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +41,13 @@ FREQUENT = 512
 UNITS = ENDINGS + FREQUENT
 CLASSES = 48
 SWEEPS = 12
+# Sweeps over the corpus end when they raise the information that neighbouring
+# classes have about each other by less than this share.
+LEAST_GAIN = 0.002
+# Sums of a sweep: class pairs by the new class of their first word, the same by
+# that of their second word, and words by ending and class.
+PAIRS = CLASSES * CLASSES
+SUMS = 2 * PAIRS + ENDINGS * CLASSES
 END = np.uint64(0x1F3D5B79A2C4E687)
 # A slot names a word of a slice: the slice's number, then the word's place in it.
 PLACE_BITS = 23
@@ -141,10 +155,9 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = S
 
 @dataclass
 class ClassModel:
-    """Class-transition and word-emission statistics; bounded by UNITS, not by the corpus."""
+    """Class-transition and word-emission statistics; bounded by CLASSES and ENDINGS, not by the corpus."""
 
-    frequent: np.ndarray  # sorted hashes of the frequent words
-    labels: np.ndarray  # class of each unit
+    unseen: np.ndarray  # class of words that training texts do not have, by ending
     transitions: np.ndarray  # log10 probability of a class after a class
     class_tokens: np.ndarray
     class_words: np.ndarray
@@ -152,9 +165,6 @@ class ClassModel:
     tokens: int
     words: int
 
-    def units(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        return word_units(self.frequent, words, endings)
-
     def emission(self, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """log10 probability of words within their classes; a count of 0 is the unknown word."""
         unknown = self.discount * self.class_words[classes] + 1
@@ -167,33 +177,162 @@ def word_units(frequent: np.ndarray, words: np.ndarray, endings: np.ndarray) ->
     return np.where(frequent[place] == words, ENDINGS + place, endings) if len(frequent) else endings
 
 
-def _unit_pairs(coded: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """How often each unit follows each other one in the training texts."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of one slice after the other; ``before`` has the word before each token."""
+    for batch in batches:
+        for row in range(len(batch)):
+            values = {name: batch.column(name)[row] for name in batch.schema.names}
+            one = {n: v.values.to_numpy(zero_copy_only=False) for n, v in values.items() if isinstance(v, pa.ListScalar)}
+            one["slice"] = values["slice"].as_py()
+            one["tokens"] = _from_planes(values["tokens"].as_py())
+            end = np.flatnonzero(one["words"] == np.array([END]).view(np.int64))
+            one["before"] = np.concatenate([end, one["tokens"][:-1]])
+            yield one
+
+
+def _pair_table(coded: DataFrame, labels_of: Callable[[dict[str, np.ndarray]], np.ndarray], size: int) -> np.ndarray:
+    """How often each of ``size`` labels follows each other one in the training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(UNITS * UNITS, np.int64)
-        for batch in batches:
-            for row in range(len(batch)):
-                values = {name: batch.column(name)[row] for name in batch.schema.names}
-                words, endings, sizes, learn = (
-                    values[n].values.to_numpy(zero_copy_only=False) for n in ("words", "endings", "sizes", "learn")
-                )
-                units = word_units(frequent, words, endings)[_from_planes(values["tokens"].as_py())]
-                before = np.concatenate([word_units(frequent, np.array([END]).view(np.int64), np.zeros(1, np.int64)), units[:-1]])
-                kept = np.repeat(learn.astype(bool), sizes)
-                total += np.bincount(before[kept] * UNITS + units[kept], minlength=UNITS * UNITS)
+        total = np.zeros(size * size, np.int64)
+        for one in _slices(batches):
+            label = labels_of(one).astype(np.int64)
+            kept = np.repeat(one["learn"].astype(bool), one["sizes"])
+            total += np.bincount(label[one["before"][kept]] * size + label[one["tokens"][kept]], minlength=size * size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
-    counted = coded.select("words", "endings", "sizes", "learn", "tokens").mapInArrow(run, "pair long, n long")
-    rows = counted.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(UNITS * UNITS, np.int64)
+    rows = coded.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros(size * size, np.int64)
     pairs[rows.pair.to_numpy(np.int64)] = rows.n
-    return pairs.reshape(UNITS, UNITS)
+    return pairs.reshape(size, size)
+
+
+def _neighbours(coded: DataFrame, labels_of: Callable[[dict[str, np.ndarray]], np.ndarray]) -> DataFrame:
+    """One row per slice and word: how often each class stands before and after the word in training texts.
+
+    An entry of ``near`` is a count times 2 * CLASSES, plus the class, plus
+    CLASSES if it stands after the word.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for one in _slices(batches):
+            label = labels_of(one).astype(np.int64)
+            kept = np.repeat(one["learn"].astype(bool), one["sizes"])
+            first, second = one["before"][kept], one["tokens"][kept]
+            key, n = np.unique(np.concatenate([
+                second * (2 * CLASSES) + label[first], first * (2 * CLASSES) + CLASSES + label[second],
+            ]), return_counts=True)
+            ends = np.searchsorted(key, np.arange(len(label) + 1) * (2 * CLASSES))
+            near = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(n * (2 * CLASSES) + key % (2 * CLASSES)))
+            slots = one["slice"] << PLACE_BITS | np.arange(len(label))
+            whole = pa.RecordBatch.from_arrays(
+                [pa.array(one["words"]), pa.array(slots), pa.array(one["endings"]), near], ["word", "slot", "ending", "near"]
+            )
+            for at in range(0, len(whole), 50_000):
+                yield whole.slice(at, 50_000)
+
+    return coded.mapInArrow(run, "word long, slot long, ending short, near array<long>")
+
+
+def best_classes(near: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The likeliest class of each word by the classes before and after it.
+
+    ``first`` counts class pairs by the class of their first word and
+    ``second`` by that of their second word.
+    """
+    after = np.log((first + 0.5) / (first.sum(axis=1, keepdims=True) + 0.5 * CLASSES))
+    before = np.log((second + 0.5) / (second.sum(axis=0, keepdims=True) + 0.5 * CLASSES))
+    return np.argmax(near[:, :CLASSES] @ before + near[:, CLASSES:] @ after.T, axis=1)
+
+
+def _choose(near: DataFrame, first: np.ndarray, second: np.ndarray) -> DataFrame:
+    """The class and count of every word, for each slot, and the sums of the sweep.
+
+    A slot of 0 or more has its word's count times CLASSES plus the class as
+    ``value``.  The slot -1 - k has a part of the k-th of SUMS.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(SUMS, np.int64)
+
+        def settled(rows: pa.RecordBatch) -> pa.RecordBatch:
+            words, endings, slots = (rows.column(n).to_numpy() for n in ("word", "ending", "slot"))
+            new = np.diff(words, prepend=words[0]) != 0
+            owner = np.cumsum(new)
+            lists = rows.column("near")
+            entries = lists.flatten().to_numpy()
+            entry_owner = np.repeat(owner, lists.value_lengths().to_numpy())
+            found = np.bincount(entry_owner * (2 * CLASSES) + entries % (2 * CLASSES), entries // (2 * CLASSES), (owner[-1] + 1) * 2 * CLASSES)
+            found = found.reshape(-1, 2 * CLASSES)
+            count = found[:, :CLASSES].sum(axis=1).astype(np.int64)
+            label = best_classes(found, first, second)
+            member = np.zeros((CLASSES, len(label)))
+            member[label, np.arange(len(label))] = 1
+            sums[:PAIRS] += (member @ found[:, CLASSES:]).astype(np.int64).ravel()
+            sums[PAIRS:2 * PAIRS] += (member @ found[:, :CLASSES]).astype(np.int64).T.ravel()
+            ending = endings[np.flatnonzero(np.diff(owner, prepend=-1))].astype(np.int64)
+            sums[2 * PAIRS:] += np.bincount((ending * CLASSES + label)[count > 0], minlength=ENDINGS * CLASSES)
+            known = count[owner] > 0
+            return pa.RecordBatch.from_arrays(
+                [pa.array(slots[known]), pa.array((count * CLASSES + label)[owner[known]])], ["slot", "value"]
+            )
+
+        held: list[pa.RecordBatch] = []  # rows of the last word, which may go on in the next batch
+        for batch in batches:
+            if not len(batch):
+                continue
+            words = batch.column("word").to_numpy()
+            cut = int(np.searchsorted(words, words[-1]))
+            if held and held[0].column("word")[0].as_py() != words[0]:
+                yield settled(pa.concat_batches(held))
+                held = []
+            if cut:
+                yield settled(pa.concat_batches([*held, batch.slice(0, cut)]))
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield settled(pa.concat_batches(held))
+        seen = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(-1 - seen), pa.array(sums[seen])], ["slot", "value"])
+
+    return near.repartition("word").sortWithinPartitions("word").mapInArrow(run, "slot long, value long")
+
+
+def _information(pairs: np.ndarray) -> float:
+    """What neighbouring classes tell about each other, in nats over all tokens."""
+    expected = pairs.sum(axis=1, keepdims=True) * pairs.sum(axis=0, keepdims=True) / max(pairs.sum(), 1)
+    return float((pairs * np.log(np.maximum(pairs, 1) / np.maximum(expected, 1e-300)))[pairs > 0].sum())
+
+
+def _with_labels(coded: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The slices with ``slots`` and ``values`` of their known words."""
+    answers = chosen.where("slot >= 0").groupBy(F.shiftright("slot", PLACE_BITS).alias("slice")).agg(
+        F.collect_list("slot").alias("slots"), F.collect_list("value").alias("values")
+    )
+    empty = F.array().cast("array<long>")
+    return coded.join(answers, "slice", "left").withColumns(
+        {"slots": F.coalesce("slots", empty), "values": F.coalesce("values", empty)}
+    )
+
+
+def _word_values(one: dict[str, np.ndarray]) -> np.ndarray:
+    """Count times CLASSES plus class of each word of a slice; 0 for unknown words."""
+    value = np.zeros(len(one["words"]), np.int64)
+    value[one["slots"] & ((1 << PLACE_BITS) - 1)] = one["values"]
+    return value
+
+
+def _word_classes(one: dict[str, np.ndarray]) -> np.ndarray:
+    return _word_values(one) % CLASSES
 
-def fit_classes(coded: DataFrame, counts: DataFrame) -> ClassModel:
-    """Cluster the units and gather the statistics of words and classes."""
+
+def fit_classes(coded: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Cluster all words of the training texts.
+
+    Returns the statistics of words and classes, and the slices with the count
+    and class of their words.
+    """
     known = counts.where("n > 0")
     totals = known.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"),
@@ -201,19 +340,32 @@ def fit_classes(coded: DataFrame, counts: DataFrame) -> ClassModel:
     ).first()
     top = [r.word for r in known.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     frequent = np.sort(np.array(top, np.int64))
-    pairs = _unit_pairs(coded, frequent)
-    labels = exchange_clusters(pairs)
-    member = np.eye(CLASSES)[labels]
-    table = member.T @ pairs @ member + 0.5
-    by_ending = known.where(~F.col("word").isin(top)) if top else known
-    spread = {r.ending: r.words for r in by_ending.groupBy("ending").agg(F.count("*").alias("words")).collect()}
-    unit_words = np.ones(UNITS)
-    unit_words[:ENDINGS] = [spread.get(e, 0) for e in range(ENDINGS)]
-    unit_words[ENDINGS + len(top):] = 0
+    coded = coded.drop("learnt")
+    pairs = _pair_table(coded, lambda one: word_units(frequent, one["words"], one["endings"]), UNITS)
+    start = exchange_clusters(pairs)
+    member = np.eye(CLASSES)[start]
+    first = second = member.T @ pairs @ member
+    reached = _information(first)
+    slices, labels_of = coded, lambda one: start[word_units(frequent, one["words"], one["endings"])]
+    for _ in range(SWEEPS):
+        chosen = stored(_choose(_neighbours(slices, labels_of), first, second), "word_classes")
+        rows = chosen.where("slot < 0").groupBy("slot").agg(F.sum("value").alias("n")).toPandas()
+        sums = np.zeros(SUMS, np.int64)
+        sums[-1 - rows.slot.to_numpy(np.int64)] = rows.n
+        first, second = sums[:2 * PAIRS].reshape(2, CLASSES, CLASSES).astype(float)
+        slices, labels_of = _with_labels(coded, chosen), _word_classes
+        before, reached = reached, _information(first)
+        if reached <= before * (1 + LEAST_GAIN):
+            break
+    slices = stored(slices, "labelled_slices")
+    table = _pair_table(slices, _word_classes, CLASSES)
+    by_ending = sums[2 * PAIRS:].reshape(ENDINGS, CLASSES)
+    unseen = np.where(by_ending.any(axis=1), by_ending.argmax(axis=1), by_ending.sum(axis=0).argmax())
+    smooth = table + 0.5
     return ClassModel(
-        frequent, labels, np.log10(table / table.sum(axis=1, keepdims=True)), pairs.sum(axis=0) @ member, unit_words @ member,
+        unseen, np.log10(smooth / smooth.sum(axis=1, keepdims=True)), table.sum(axis=0), by_ending.sum(axis=0),
         totals.once / (totals.once + 2 * totals.twice) if totals.once else 0.5, totals.tokens, totals.words,
-    )
+    ), slices
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -227,45 +379,27 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     Without training rows every token is unknown.
     """
     coded = stored(code_corpus(docs, learn), "coded_slices")
-    entry = F.posexplode(F.arrays_zip("words", "learnt", "endings")).alias("place", "w")
-    uses = coded.select("slice", entry).select(
-        F.col("w.words").alias("word"), F.col("w.learnt").alias("n"), F.col("w.endings").alias("ending"),
-        F.shiftleft("slice", PLACE_BITS).bitwiseOR(F.col("place")).alias("slot"),
-    )
-    counts = stored(uses.groupBy("word").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")), "word_counts")
-    model = fit_classes(coded, counts)
+    entry = F.explode(F.arrays_zip("words", "learnt")).alias("w")
+    uses = coded.select(entry).select(F.col("w.words").alias("word"), F.col("w.learnt").alias("n"))
+    model, slices = fit_classes(coded, stored(uses.groupBy("word").agg(F.sum("n").alias("n")), "word_counts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([END]).view(np.int64)
-        for batch in batches:
-            for row in range(len(batch)):
-                values = {name: batch.column(name)[row] for name in batch.schema.names}
-                words, endings, sizes, slots, found = (
-                    values[n].values.to_numpy(zero_copy_only=False) for n in ("words", "endings", "sizes", "slots", "found")
-                )
-                count = np.zeros(len(words), np.int64)
-                count[slots & ((1 << PLACE_BITS) - 1)] = found
-                classes = model.labels[model.units(words, endings)]
-                tokens = _from_planes(values["tokens"].as_py())
-                after = classes[tokens]
-                before = np.concatenate([model.labels[model.units(end, np.zeros(1, np.int64))], after[:-1]])
-                score = model.emission(count, classes)[tokens] + model.transitions[before, after]
-                base = np.log10((count + 1) / (model.tokens + model.words + 1))[tokens]
-                starts = np.cumsum(sizes) - sizes
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        values["doc_ids"].values, pa.array(sizes), pa.array(np.add.reduceat((count > 0)[tokens].astype(np.int64), starts)),
-                        pa.array(np.full(len(sizes), model.tokens, np.int64)),
-                        pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts)),
-                    ],
-                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
-
-    answers = uses.select("word", "slot").join(counts.where("n > 0").select("word", "n"), "word").groupBy(
-        F.shiftright("slot", PLACE_BITS).alias("slice")
-    ).agg(F.collect_list("slot").alias("slots"), F.collect_list("n").alias("found"))
-    empty = F.array().cast("array<long>")
-    joined = coded.select("slice", "doc_ids", "sizes", "tokens", "endings", "words").join(answers, "slice", "left")
-    return joined.withColumns({"slots": F.coalesce("slots", empty), "found": F.coalesce("found", empty)}).mapInArrow(
+        for one in _slices(batches):
+            count, label = np.divmod(_word_values(one), CLASSES)
+            label = np.where(count > 0, label, model.unseen[one["endings"]])
+            tokens, sizes = one["tokens"], one["sizes"]
+            score = model.emission(count, label)[tokens] + model.transitions[label[one["before"]], label[tokens]]
+            base = np.log10((count + 1) / (model.tokens + model.words + 1))[tokens]
+            starts = np.cumsum(sizes) - sizes
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(one["doc_ids"]), pa.array(sizes), pa.array(np.add.reduceat((count > 0)[tokens].astype(np.int64), starts)),
+                    pa.array(np.full(len(sizes), model.tokens, np.int64)),
+                    pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts)),
+                ],
+                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
+
+    return slices.mapInArrow(
         run, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
