@@ -47,6 +47,25 @@ def test_planted_items_are_found_and_clean_texts_are_not():
     assert [set(f) for f in found] == planted
 
 
+def test_marks_at_word_edges_do_not_hide_an_item():
+    """Made-up items with answers of one word, copied whole with marks glued to them."""
+    rng, words, _ = made_up_items(3, 0)
+    items = [(k, made_up(rng, words, 20) + "? " + rng.choice(words) + "." * (k % 2)) for k in range(40)]
+    index = decontamination.ItemIndex(items)
+    around = [("", ".***"), ("", "&&&"), ("\u201c", "\u201d"), ("\u00ab", "\u3002"), ("(", ")")]
+    texts = [made_up(rng, words, 50) + " " + text.join(around[k % 5]) + " " * (k % 3) for k, text in items]
+    found = index.leaks(*text_buffer(pa.array(texts)))
+    assert [set(f) for f in found] == [{k} for k, _ in items]
+
+
+def test_words_without_edge_marks():
+    texts = ["(a.b) *** c!", "!", "?d", "e\u2026 \u00e9t\u00e9\u00bb", "", "."]
+    plain = ["a.b *** c", "!", "d", "e \u00e9t\u00e9", "", "."]
+    got, expected = (decontamination.bare_words(*text_buffer(pa.array(t))) for t in (texts, plain))
+    assert got.hashes.tolist() == expected.hashes.tolist() == decontamination.words_of(*text_buffer(pa.array(plain))).hashes.tolist()
+    assert got.ptr.tolist() == [0, 3, 4, 5, 7, 7, 8]
+
+
 def test_tables_with_odd_rows(spark):
     rng, words, items = made_up_items(2, 20)
     benchmark = spark.createDataFrame([*items, items[0], (99, None), (98, ""), (97, "alone")], "item_id long, text string")

@@ -13,11 +13,15 @@ score that the item gives itself:
 No bound is below the true score, so nothing above the threshold is lost.  A
 retrieved item counts as leaked if the passage holds enough of its question's
 word runs and of its answer's words.
+
+Punctuation at the edges of words does not count, because a copied item often
+stands in quotes or has a mark after its last word.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,6 +44,7 @@ LEAKS = T.ArrayType(T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("score_share", T.DoubleType()),
     T.StructField("question_overlap", T.DoubleType()), T.StructField("answer_overlap", T.DoubleType()),
 ]))
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _SENTENCE = re.compile(r"[.?!]\s+(?=\S)|\n+(?=\S)")
 
 
@@ -52,8 +57,54 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (text[:cuts[-1]], text[cuts[-1]:]) if cuts else (text, text)
 
 
+def _kinds_of_bytes() -> tuple[np.ndarray, np.ndarray]:
+    """Which ASCII bytes are punctuation, and which pairs of first and last byte of longer characters are."""
+    single, longer = np.zeros(256, bool), np.zeros((1 << 16, 64), bool)
+    for code in range(1 << 16):
+        if unicodedata.category(chr(code))[0] in "PS":
+            raw = chr(code).encode()
+            if len(raw) == 1:
+                single[code] = True
+            else:
+                longer[int.from_bytes(raw[:-1]), raw[-1] & 63] = True
+    return single, longer
+
+
+_ASCII_MARK, _LONG_MARK = _kinds_of_bytes()
+
+
+def _marks(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to punctuation or symbols of up to three bytes."""
+    mark = _ASCII_MARK[data]
+    for size, low, high in ((2, 0xC2, 0xDF), (3, 0xE2, 0xEF)):
+        first = np.flatnonzero((data >= low) & (data <= high))
+        lead = data[first].astype(np.int64)
+        if size == 3:
+            lead = lead << 8 | data[first + 1]
+        first = first[_LONG_MARK[lead, data[first + size - 1] & 63]]
+        for k in range(size):
+            mark[first + k] = True
+    return mark
+
+
+def bare_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words without the punctuation at their edges; words of nothing else stay as they are."""
+    spots = np.flatnonzero(_marks(data))
+    if len(spots):
+        border = np.zeros(len(data) + 1, bool)
+        border[offsets] = True
+        new = (np.diff(spots, prepend=-2) != 1) | border[spots]
+        first = np.flatnonzero(new)
+        starts, ends = spots[first], spots[np.append(first[1:], len(spots)) - 1] + 1
+        opens = border[starts] | _SPACE[data[starts - 1]]
+        closes = border[ends] | _SPACE[data[np.minimum(ends, len(data) - 1)]]
+        data = data.copy()
+        data[spots[np.repeat(opens != closes, np.diff(first, append=len(spots)))]] = 0x20
+    return words_of(data, offsets)
+
+
 def _words(text: str) -> Words:
-    return words_of(*text_buffer(pa.array([text], pa.string())))
+    return bare_words(*text_buffer(pa.array([text], pa.string())))
 
 
 @dataclass
@@ -109,7 +160,7 @@ class ItemIndex:
 
     def leaks(self, data: np.ndarray, offsets: np.ndarray) -> list[dict[int, dict]]:
         """The leaked items of each text, by item number."""
-        words = words_of(data, offsets)
+        words = bare_words(data, offsets)
         found: list[dict[int, dict]] = [{} for _ in range(len(offsets) - 1)]
         if not len(self.terms) or not len(words.hashes):
             return found
