@@ -17,10 +17,13 @@ from tillroll.llm import (
     fingerprints,
     jaccard_join,
     license_scan,
+    packing,
     quality_pu,
+    source_audit,
     token_store,
     toxicity,
     tree_bpe,
+    whitening,
 )
 from tillroll.llm.folds import fold
 from tillroll.session import checkpoint_dir, share_package
@@ -123,3 +126,43 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence notices found in documents: one row per document and licence."""
     return license_scan.scan_licenses(table(spark, source_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of every document, or of its parts, in training sequences of 4096 tokens."""
+    return packing.pack_texts(table(spark, source_dir, "documents"), vocabulary("word_bpe_49k.json"), with_ids=False)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding: one row per vector and component.
+
+    Vectors with null or non-finite entries are left out.  Entries are rounded
+    down to 1/1024 and shifted to positive whole numbers, so sums are exact.
+    """
+
+    def scaled(entry):
+        return F.when(F.abs(entry) < whitening.LARGEST / 2048, F.floor(entry * 1024) + 100_000)
+
+    entries = F.col("embedding").cast("array<double>")
+    rows = table(spark, source_dir, "embeddings").select("vec_id", F.transform(entries, scaled).alias("x"))
+    vectors = whitening.usable_vectors(rows, "x")
+    model = whitening.fit_whitening(vectors, "x")
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], columns)
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    placed = whitening.whiten(vectors, "x", model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return placed.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the word use of each language's sources diverges, and each source's typical terms."""
+    return source_audit.audit_sources(table(spark, source_dir, "documents"))
