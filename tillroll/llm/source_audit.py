@@ -21,10 +21,11 @@ import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -72,31 +73,36 @@ class Block:
         """The block as one run, sorted by language, shard and term, in parts."""
         for lang in sorted({lang for lang, _ in self.counts}):
             sources = sorted(source for other, source in self.counts if other == lang)
-            postings = [
-                (zlib.crc32(term) % shards, term, place, count, docs[term])
-                for place, source in enumerate(sources)
-                for docs in [self.docs[lang, source]]
-                for term, count in self.counts[lang, source].items()
-            ]
-            postings.sort()
-            for shard, rows in groupby(postings, key=lambda p: p[0]):
-                terms, part = [], []
-                for term, same in groupby(rows, key=lambda p: p[1]):
-                    if len(terms) == PART_TERMS:
-                        yield self._part(shard, lang, sources, terms, part)
-                        terms, part = [], []
-                    terms.append(term)
-                    part.append([p[2:] for p in same])
-                yield self._part(shard, lang, sources, terms, part)
-
-    @staticmethod
-    def _part(shard: int, lang: str, sources: list[str], terms: list[bytes], postings: list[list]) -> dict:
-        places, counts, docs = np.array([p for same in postings for p in same], np.int32).T
-        sizes = np.array([len(same) for same in postings], np.int32)
-        return {
-            "shard": shard, "lang": lang, "first": terms[0], "terms": b" ".join(terms), "sources": sources,
-            "sizes": sizes.tobytes(), "places": places.tobytes(), "counts": counts.tobytes(), "docs": docs.tobytes(),
-        }
+            counters = [self.counts[lang, source] for source in sources]
+            terms = list(chain.from_iterable(counters))
+            if not terms:
+                continue
+            column = pa.array(terms, pa.binary())
+            columns = {
+                "shard": np.fromiter(map(zlib.crc32, terms), np.int64, len(terms)) % shards,
+                "term": column,
+                "place": np.repeat(np.arange(len(sources), dtype=np.int32), list(map(len, counters))),
+            }
+            order = pc.sort_indices(pa.table(columns), sort_keys=[(name, "ascending") for name in columns]).to_numpy()
+            places = columns["place"][order]
+            counts = np.fromiter(chain.from_iterable(c.values() for c in counters), np.int32, len(terms))[order]
+            docs = [map(self.docs[lang, source].__getitem__, c) for source, c in zip(sources, counters)]
+            docs = np.fromiter(chain.from_iterable(docs), np.int32, len(terms))[order]
+            # The first posting of each term, and the first term of each part.
+            first = np.flatnonzero(np.diff(column.dictionary_encode().indices.to_numpy()[order], prepend=-1))
+            names = column.take(pa.array(order[first])).to_pylist()
+            borders = np.append(np.flatnonzero(np.diff(columns["shard"][order][first], prepend=-1)), len(first))
+            first = np.append(first, len(order))
+            for start, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
+                for low in range(start, end, PART_TERMS):
+                    high = min(low + PART_TERMS, end)
+                    span = slice(first[low], first[high])
+                    yield {
+                        "shard": int(columns["shard"][order[first[low]]]), "lang": lang, "sources": sources,
+                        "first": names[low], "terms": b" ".join(names[low:high]),
+                        "sizes": np.diff(first[low:high + 1]).astype(np.int32).tobytes(),
+                        "places": places[span].tobytes(), "counts": counts[span].tobytes(), "docs": docs[span].tobytes(),
+                    }
 
 
 def _postings(part: dict) -> Iterator[tuple[bytes, int, list[tuple[str, int]]]]:
