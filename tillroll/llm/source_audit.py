@@ -224,8 +224,25 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // q
 
 
+class PairSums:
+    """Sums by pair of groups; never more of them than the result has rows for the language."""
+
+    def __init__(self, groups: int):
+        self.groups = groups
+        self.pairs, self.sums = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def add(self, left: np.ndarray, right: np.ndarray, values: np.ndarray) -> None:
+        pairs, place = np.unique(np.append(self.pairs, left * self.groups + right), return_inverse=True)
+        sums = np.zeros(len(pairs), np.int64)
+        np.add.at(sums, place, np.append(self.sums, values))
+        self.pairs, self.sums = pairs, sums
+
+    def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self.pairs // self.groups, self.pairs % self.groups, self.sums
+
+
 def _pair_sums(terms: pa.RecordBatch, totals: np.ndarray, index: dict[str, int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Corrections of one language's terms to every pair of its groups: group, other group, sum.
+    """Corrections of one language's terms to its pairs of groups: group, other group, change.
 
     ``totals`` is N + V of each group.
     """
@@ -236,20 +253,14 @@ def _pair_sums(terms: pa.RecordBatch, totals: np.ndarray, index: dict[str, int])
     p = shares(counts, totals[groups])
     everyone = np.arange(len(totals))
 
-    def summed(left, right, values):
-        pairs, place = np.unique(left * len(totals) + right, return_inverse=True)
-        sums = np.zeros(len(pairs), np.int64)
-        np.add.at(sums, place, values)
-        return pairs // len(totals), pairs % len(totals), sums
-
     # Where only one of two groups has the term.  Equal counts of a group change a sum equally.
     kinds, times = np.unique(np.stack([groups, p]), axis=1, return_counts=True)
     step = max(1, PAIRS_AT_ONCE // len(totals))
     for k in range(0, kinds.shape[1], step):
         one, share, often = kinds[0, k:k + step, None], kinds[1, k:k + step, None], times[k:k + step, None]
         left, right = (a.ravel() for a in np.broadcast_arrays(one, everyone))
-        yield summed(left, right, ((divergence(share, absent) - divergence(absent[one], absent)) * often).ravel())
-        yield summed(right, left, ((divergence(absent, share) - divergence(absent, absent[one])) * often).ravel())
+        yield left, right, ((divergence(share, absent) - divergence(absent[one], absent)) * often).ravel()
+        yield right, left, ((divergence(absent, share) - divergence(absent, absent[one])) * often).ravel()
     # Where both have it: put in the true value, take out the two corrections made above.
     starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
     partners = np.repeat(sizes, sizes)
@@ -261,7 +272,7 @@ def _pair_sums(terms: pa.RecordBatch, totals: np.ndarray, index: dict[str, int])
         left, right = groups[a], groups[b]
         value = divergence(p[a], p[b]) + divergence(absent[left], absent[right])
         value -= divergence(p[a], absent[right]) + divergence(absent[left], p[b])
-        yield summed(left, right, value)
+        yield left, right, value
 
 
 def _ranked(rows: DataFrame, ranks: int | None = None) -> DataFrame:
@@ -302,18 +313,22 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> D
         by_lang.setdefault(row["lang"], []).append((row["source"], row["occurrences"] + row["terms"], row["terms"]))
 
     def corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = {lang: [source for source, _, _ in rows] for lang, rows in by_lang.items()}
+        index = {lang: {source: k for k, source in enumerate(part)} for lang, part in names.items()}
+        totals = {lang: np.array([total for _, total, _ in rows], np.int64) for lang, rows in by_lang.items()}
+        sums: dict[str, PairSums] = {}
         for batch in batches:
-            column = batch.column("lang").to_pylist()
             start = 0
-            for lang, same in groupby(column):
+            for lang, same in groupby(batch.column("lang").to_pylist()):
                 end = start + sum(1 for _ in same)
-                names = [source for source, _, _ in by_lang[lang]]
-                totals = np.array([total for _, total, _ in by_lang[lang]], np.int64)
-                index = {source: k for k, source in enumerate(names)}
-                for left, right, value in _pair_sums(batch.slice(start, end - start), totals, index):
-                    rows = [[lang] * len(left), [names[k] for k in left], [names[k] for k in right], value]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, rows)), ["lang", "source", "item", "value"])
+                whole = sums.setdefault(lang, PairSums(len(names[lang])))
+                for part in _pair_sums(batch.slice(start, end - start), totals[lang], index[lang]):
+                    whole.add(*part)
                 start = end
+        for lang, whole in sums.items():
+            left, right, value = whole.result()
+            rows = [[lang] * len(left), [names[lang][k] for k in left], [names[lang][k] for k in right], value]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, rows)), ["lang", "source", "item", "value"])
 
     total = F.col("occurrences") + F.col("terms")
     one = groups.select("lang", "source", "terms", total.alias("total"))
