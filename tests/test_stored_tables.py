@@ -14,7 +14,7 @@ from tillroll.sources import versions
 @pytest.fixture()
 def sheets(tmp_path):
     for name in ("invoice_log_y1", "invoice_log_y2", "model_metrics"):
-        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), tmp_path / f"{name}.parquet")
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
@@ -26,7 +26,7 @@ def test_changed_sheets_give_new_results(spark, sheets):
     assert runs[0] is runs[1]
     before = first.count()
     # The second sheet now repeats the first one, so its own lines are gone.
-    shutil.copy(os.path.join(sheets, "invoice_log_y1.parquet"), os.path.join(sheets, "invoice_log_y2.parquet"))
+    shutil.copyfile(os.path.join(sheets, "invoice_log_y1.parquet"), os.path.join(sheets, "invoice_log_y2.parquet"))
     assert lines.cleaned_lines(spark, sheets).count() < before
     assert state.shared(spark, sheets, "probe", lambda: object()) is not runs[0]
 

@@ -9,7 +9,7 @@ from tillroll.schema import LINES_SCHEMA, SHEET_TABLES
 from tillroll.session import output_dir
 from tillroll.sources.metrics_log import read_metrics_log
 from tillroll.sources.sheets import read_sheet, read_sheets, sheet_paths
-from tillroll.sources.tables import read_published, write_version
+from tillroll.sources.tables import read_published, write_step, write_version
 from tillroll.sources.versions import find_version, record_version, source_state
 
 CLEANED_TABLE = "cleaned_lines"
@@ -27,6 +27,16 @@ def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_sheets(spark, sheet_paths(source_dir, SHEET_TABLES))
 
 
+def clean_sheets(raw: DataFrame) -> DataFrame:
+    """The cleaned lines of stacked sheets, which are read and de-duplicated once.
+
+    The distinct lines are stored, because filling descriptions reads them for
+    the codes' most frequent ones as well.
+    """
+    distinct = write_step(cleaning.remove_bad_debt(cleaning.remove_duplicates(raw)), "distinct_lines")
+    return cleaning.add_derived(cleaning.fill_descriptions(distinct))
+
+
 def lines_state(spark: SparkSession, source_dir: str) -> str:
     """The state of the sheet files that stored line tables are matched with."""
     return source_state(spark, sheet_paths(source_dir, SHEET_TABLES))
@@ -51,7 +61,7 @@ def _stored_lines(spark: SparkSession, source_dir: str, name: str, build) -> Dat
 
 def cleaned_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned lines with derived columns; the sheets are cleaned once per state of their files."""
-    return _stored_lines(spark, source_dir, CLEANED_TABLE, lambda: cleaning.clean(raw_lines(spark, source_dir)))
+    return _stored_lines(spark, source_dir, CLEANED_TABLE, lambda: clean_sheets(raw_lines(spark, source_dir)))
 
 
 def purchase_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillroll.session import checkpoint_dir
+
 
 def new_version_path(root: str, name: str) -> str:
     """A fresh, time-ordered version folder for table ``name`` under ``root``."""
@@ -53,6 +55,16 @@ def write_version(
     return published, path
 
 
+def write_step(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table below the checkpoint folder and read it back.
+
+    Later steps start from the files and read only the columns that they need.
+    """
+    path = new_version_path(checkpoint_dir(df.sparkSession), name)
+    df.write.parquet(path)
+    return read_published(df.sparkSession, path, df.schema)
+
+
 def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a published version with its declared schema and column order."""
     df = spark.read.schema(schema).parquet(path)
