@@ -20,8 +20,11 @@ def test_silhouette_equals_all_pairs(spark):
         values.append((far - means[own]) / max(far, means[own]) if own != 3 else 0)
     rows = [(int(c), *map(float, p)) for c, p in zip(cluster, points)]
     df = spark.createDataFrame(rows, "cluster int, z_recency double, z_frequency double, z_monetary double")
-    assert segments.silhouette(df, width=1e-6) == pytest.approx(np.mean(values))
-    assert segments.silhouette(df) == pytest.approx(np.mean(values), abs=0.01)
+    assert segments.silhouette(df) == pytest.approx(np.mean(values))
+    crowd = np.vstack([rng.normal(c, 0.8, (2500, 3)) for c in (-1, 1, 3)])
+    rows = [(k // 2500, *map(float, p)) for k, p in enumerate(crowd)]
+    df = spark.createDataFrame(rows, df.schema)
+    assert segments.silhouette(df, max_cells=6000) == pytest.approx(segments.silhouette(df), abs=0.005)
 
 
 def test_ridge_strength_gives_the_closed_form(spark):

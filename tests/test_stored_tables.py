@@ -34,12 +34,14 @@ def test_changed_sheets_give_new_results(spark, sheets):
 def test_tables_and_log_outlast_the_session_names(spark, sheets):
     cleaning_jobs.load_transactions_table(spark, sheets)
     rows = spark.table("transactions").count()
-    merged = state.current_metrics_log(spark, sheets).limit(2)
-    state.publish_metrics_log(spark, sheets, merged)
+    stored = state.current_metrics_log(spark, sheets)
+    scores = stored.where("model LIKE 'demand%'").limit(1)
+    left = stored.where("model NOT LIKE 'demand%'").count() + 1
+    state.merge_metrics(spark, sheets, scores, "demand_")
     # A new application starts without any of the names.
     spark.catalog.dropTempView("transactions")
     assert cleaning_jobs.require_table(spark, "transactions").count() == rows
-    assert state.current_metrics_log(spark, sheets).count() == 2
+    assert state.current_metrics_log(spark, sheets).count() == left
     with pytest.raises(cleaning_jobs.MissingTable):
         cleaning_jobs.require_table(spark, "never_published")
     assert versions.find_version(spark, sheets + "/nothing", "transactions") is None

@@ -1,9 +1,9 @@
 """Exact order statistics of a numeric column without sorting all of it.
 
 A mergeable quantile sketch (``percentile_approx``) brackets each wanted rank
-between two values; one counting pass gives the exact rank of the lower
-bracket, and only the rows inside the bracket, about 4n/accuracy of them, are
-ordered to pick the exact value.  Nothing the size of the column passes through
+between two values; one counting pass gives the exact ranks of both, ties
+included.  Only if the wanted rank lies strictly between them are the rows
+there, about 4n/accuracy of them, ordered to pick the exact value.  Nothing the size of the column passes through
 one task or the driver.  Should a bracket miss its rank, it is widened until it
 holds it, ending at the whole column, so the result is always exact.
 """
@@ -54,18 +54,23 @@ def kth_smallest(df: DataFrame, col: str, ks) -> list:
             if hi is not None:
                 in_c = in_c & (F.col("v") <= F.lit(hi))
             below.append(F.count_if(lo_c).alias(f"b{i}"))
+            if lo is not None:
+                below += [F.count_if(F.col("v") == F.lit(end)).alias(f"{name}{i}") for name, end in (("lo", lo), ("hi", hi))]
             inside.append(F.count_if(in_c).alias(f"i{i}"))
         counts = values.agg(*below, *inside).first()
         retry = []
         for i, k in enumerate(pending):
             lo, hi = brackets[i]
             b, m = counts[f"b{i}"], counts[f"i{i}"]
-            if b < k <= b + m:
+            if lo is not None and b < k <= b + counts[f"lo{i}"]:
+                results[k] = lo
+            elif lo is not None and b + m - counts[f"hi{i}"] < k <= b + m:
+                results[k] = hi
+            elif b < k <= b + m:
                 window = values
                 if lo is not None:
-                    window = window.where(F.col("v") >= F.lit(lo))
-                if hi is not None:
-                    window = window.where(F.col("v") <= F.lit(hi))
+                    window = values.where((F.col("v") > F.lit(lo)) & (F.col("v") < F.lit(hi)))
+                    b += counts[f"lo{i}"]
                 row = window.orderBy("v").offset(k - b - 1).limit(1).first()
                 results[k] = row["v"]
             else:

@@ -39,6 +39,26 @@ def upsert_prefix(log: DataFrame, batch: DataFrame, prefix: str = "sales_forecas
     return log.where(~in_family).unionByName(batch.where(in_family))
 
 
+CHANGES_SCHEMA = "model string, metric string, value double, prefix string, change string"
+
+
+def apply_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """The log after all ``changes``, whichever of them was written first.
+
+    A change is the scores of one model run: its rows share ``change``, which
+    sorts by time, and ``prefix``.  It replaces all earlier rows of the models
+    that start with the prefix, or of exactly its own models where it is null.
+    """
+    rule = changes.select(
+        F.col("change").alias("_change"), F.col("prefix").alias("_prefix"), F.when(F.col("prefix").isNull(), F.col("model")).alias("_model")
+    ).distinct()
+    rows = log.select(*METRICS_COLUMNS, F.lit("").alias("change")).unionByName(changes.select(*METRICS_COLUMNS, "change"))
+    replaced = (F.col("_change") > F.col("change")) & (
+        F.coalesce(F.col("model").startswith(F.col("_prefix")), F.lit(False)) | F.coalesce(F.col("model") == F.col("_model"), F.lit(False)))
+    # Both sides hold a few rows per model run.
+    return rows.join(F.broadcast(rule), replaced, "left_anti").select(*METRICS_COLUMNS)
+
+
 def metric_lookup(log: DataFrame) -> DataFrame:
     """One value per (model, metric): NaN is missing, differing values are a conflict."""
     value = F.when(~F.isnan("value"), F.col("value"))

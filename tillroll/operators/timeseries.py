@@ -200,6 +200,30 @@ def demand_panel(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_panel(lines: DataFrame, span: DataFrame, coming_weeks: int = 0) -> DataFrame:
+    """Zero-filled panel like ``demand_panel`` of every product, without descriptions.
+
+    ``span`` is one row with the first and last week, ``lo`` and ``hi``.  Rows
+    are bounded by products x weeks and stay partitioned by product.
+    """
+    cells = lines.groupBy("stock_code", "week_start").agg(
+        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"), F.avg("unit_price").alias("avg_price"))
+    weeks = F.sequence(F.col("lo"), F.date_add("hi", 7 * coming_weeks), F.expr("INTERVAL 7 DAYS"))
+    grid = cells.select("stock_code").distinct().crossJoin(F.broadcast(span)).select("stock_code", F.explode(weeks).alias("week_start"))
+    filled = grid.join(cells, ["stock_code", "week_start"], "left")
+    return filled.na.fill(0, ["quantity"]).na.fill(0.0, ["revenue", "avg_price"])
+
+
+def country_series(transactions: DataFrame) -> DataFrame:
+    """Completed revenue of each country in every week from the first to the last complete one."""
+    lines = drop_latest_week(completed(transactions).withColumn("week_start", week_start("invoice_date")))
+    cells = lines.groupBy("country", "week_start").agg(F.sum("revenue").alias("revenue"))
+    span = cells.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
+    weeks = F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start")
+    grid = cells.select("country").distinct().crossJoin(F.broadcast(span)).select("country", weeks)
+    return grid.join(cells, ["country", "week_start"], "left").na.fill(0.0, ["revenue"])
+
+
 def demand_features(panel: DataFrame) -> DataFrame:
     """Per-product lags, trailing mean and previous-week revenue and price."""
     window = Window.partitionBy("stock_code").orderBy("week_start")

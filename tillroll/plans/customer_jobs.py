@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import churn, cohorts, metrics, segments
+from tillroll.operators import churn, cohorts, segments
 from tillroll.plans.lines import cleaned_lines, purchase_lines
-from tillroll.plans.state import current_metrics_log, publish_metrics_log, shared
+from tillroll.plans.state import merge_metrics, shared
 from tillroll.session import output_dir
 from tillroll.sources.tables import publish_table
 
@@ -43,8 +43,7 @@ class Clustering:
         chosen = self.scores.where(F.col("chosen")).select(
             F.lit("segmentation_kmeans").alias("model"), F.lit("silhouette").alias("metric"),
             F.col("silhouette").alias("value"))
-        log = current_metrics_log(spark, source_dir)
-        publish_metrics_log(spark, source_dir, metrics.upsert_exact(log, chosen))
+        merge_metrics(spark, source_dir, chosen)
 
 
 def clustering(spark: SparkSession, source_dir: str) -> Clustering:
@@ -98,8 +97,7 @@ class ChurnRun:
         self.metrics = churn.classification_metrics(self.predictions).checkpoint()
         self.coefficients = publish_table(
             churn.coefficients(spark, self.logistic), output_dir(spark), "churn_feature_importance")
-        log = current_metrics_log(spark, source_dir)
-        publish_metrics_log(spark, source_dir, metrics.upsert_exact(log, self.metrics))
+        merge_metrics(spark, source_dir, self.metrics)
 
 
 def churn_run(spark: SparkSession, source_dir: str) -> ChurnRun:
@@ -148,6 +146,27 @@ def churn_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn.churn_drivers(run.dataset, run.coefficients)
 
 
+def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's probability of buying nothing in the 90 days after the data ends; published.
+
+    The model is learned on the customers before the cutoff and stored beside
+    the scores, so they can be explained and other tables scored with it.
+    """
+    purchases, cleaned = purchase_lines(spark, source_dir), cleaned_lines(spark, source_dir)
+    dates = churn.cutoff_dates(purchases)
+    known = churn.churn_features(purchases, cleaned, dates).checkpoint()
+    model = churn.fit_risk_model(known.join(churn.churn_labels(purchases, known, dates), "customer_id").checkpoint())
+    model = publish_table(model, output_dir(spark), "churn_risk_model")
+    now = segments.reference_date(purchases).withColumnRenamed("ref", "cutoff")
+    scored = churn.churn_risk(churn.churn_features(purchases, cleaned, now), model)
+    return publish_table(scored, output_dir(spark), "churn_risk")
+
+
+def segment_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's segment 90 days ago and now."""
+    return segments.segment_moves(purchase_lines(spark, source_dir), segments_kmeans(spark, source_dir))
+
+
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returning customers and revenue of each first-purchase month, month by month."""
     return cohorts.cohort_retention(purchase_lines(spark, source_dir))

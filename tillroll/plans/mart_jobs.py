@@ -9,16 +9,17 @@ reader sees all five documents of one run or none of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import kpis, marts
 from tillroll.plans import customer_jobs, forecast_jobs, price_jobs, recommend_jobs
 from tillroll.plans.lines import cleaned_lines
 from tillroll.plans.state import current_metrics_log
 from tillroll.session import output_dir
-from tillroll.sources.tables import new_version_path, publish_table
+from tillroll.sources.tables import new_version_path
+from tillroll.sources.versions import find_version, record_version
 
 DOCUMENTS_DIR = "dashboard"
+PUBLISHED = "dashboard_published"
 
 
 def write_document(doc: DataFrame, path: str) -> None:
@@ -122,12 +123,15 @@ def publish_documents(spark: SparkSession, documents: dict) -> DataFrame:
     folder = new_version_path(f"{output_dir(spark)}/{DOCUMENTS_DIR}", "published")
     for name, doc in documents.items():
         write_document(doc, f"{folder}/{name}.json")
-    pointer = spark.createDataFrame([(folder,)], "folder string").select(
-        "folder", F.current_timestamp().alias("published_at"))
-    publish_table(pointer, output_dir(spark), "dashboard_published")
+    record_version(spark, output_dir(spark), PUBLISHED, "", folder)
     return checks
 
 
+def published_documents(spark: SparkSession) -> str | None:
+    """Folder of the newest published set of documents, also of earlier applications."""
+    return find_version(spark, output_dir(spark), PUBLISHED)
+
+
 def mart_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Field checks of the five documents; all five are published together or the job fails."""
     documents = {name: build(spark, source_dir).checkpoint() for name, build in DOCUMENT_BUILDERS.items()}
