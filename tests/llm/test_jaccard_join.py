@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tillroll.llm import jaccard_join
@@ -57,3 +58,17 @@ def test_empty_and_single(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     assert jaccard_join.jaccard_components(docs).collect() == [(1, 2, 1)]
     assert jaccard_join.jaccard_components(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent,common,extra", [(80, 4, (0, 1)), (80, 8, (1, 1)), (80, 12, (1, 2)), (90, 9, (0, 1)), (90, 18, (1, 1))])
+def test_small_linked_sets_are_candidates(percent, common, extra):
+    """100,000 made-up pairs right at the threshold: each shares the hash of a part."""
+    rows, threshold = 100_000, jaccard_join.Threshold(percent)
+    hashes = np.random.default_rng(common).integers(1, 1 << 63, (rows, common + sum(extra)), dtype=np.uint64)
+    keys = []
+    for own in (slice(common, common + extra[0]), slice(common + extra[0], None)):
+        sets = np.sort(np.hstack([hashes[:, :common], hashes[:, own]]), axis=1)
+        parts, owner = jaccard_join.part_hashes(sets.ravel(), np.arange(rows + 1) * sets.shape[1], threshold)
+        keys.append((parts ^ owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), owner))
+    met = keys[0][1][np.isin(keys[0][0], keys[1][0])]
+    assert len(np.unique(met)) == rows

@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import stored
+from tillroll.llm.storage import delete_stored, stored
 from tillroll.llm.text_arrays import text_buffer, text_slices, words_of
 
 SLICE_BYTES = 8 << 20
@@ -212,7 +212,7 @@ def _neighbours(coded: DataFrame, labels_of: Callable[[dict[str, np.ndarray]], n
     """One row per slice and word: how often each class stands before and after the word in training texts.
 
     An entry of ``near`` is a count times 2 * CLASSES, plus the class, plus
-    CLASSES if it stands after the word.
+    CLASSES if it stands after the word.  A slice has so few tokens that 32 bits hold it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +224,7 @@ def _neighbours(coded: DataFrame, labels_of: Callable[[dict[str, np.ndarray]], n
                 second * (2 * CLASSES) + label[first], first * (2 * CLASSES) + CLASSES + label[second],
             ]), return_counts=True)
             ends = np.searchsorted(key, np.arange(len(label) + 1) * (2 * CLASSES))
-            near = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(n * (2 * CLASSES) + key % (2 * CLASSES)))
+            near = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((n * (2 * CLASSES) + key % (2 * CLASSES)).astype(np.int32)))
             slots = one["slice"] << PLACE_BITS | np.arange(len(label))
             whole = pa.RecordBatch.from_arrays(
                 [pa.array(one["words"]), pa.array(slots), pa.array(one["endings"]), near], ["word", "slot", "ending", "near"]
@@ -232,7 +232,7 @@ def _neighbours(coded: DataFrame, labels_of: Callable[[dict[str, np.ndarray]], n
             for at in range(0, len(whole), 50_000):
                 yield whole.slice(at, 50_000)
 
-    return coded.mapInArrow(run, "word long, slot long, ending short, near array<long>")
+    return coded.mapInArrow(run, "word long, slot long, ending short, near array<int>")
 
 
 def best_classes(near: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -261,7 +261,7 @@ def _choose(near: DataFrame, first: np.ndarray, second: np.ndarray) -> DataFrame
             new = np.diff(words, prepend=words[0]) != 0
             owner = np.cumsum(new)
             lists = rows.column("near")
-            entries = lists.flatten().to_numpy()
+            entries = lists.flatten().to_numpy().astype(np.int64)
             entry_owner = np.repeat(owner, lists.value_lengths().to_numpy())
             found = np.bincount(entry_owner * (2 * CLASSES) + entries % (2 * CLASSES), entries // (2 * CLASSES), (owner[-1] + 1) * 2 * CLASSES)
             found = found.reshape(-1, 2 * CLASSES)
@@ -347,8 +347,11 @@ def fit_classes(coded: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFr
     first = second = member.T @ pairs @ member
     reached = _information(first)
     slices, labels_of = coded, lambda one: start[word_units(frequent, one["words"], one["endings"])]
+    chosen = None
     for _ in range(SWEEPS):
-        chosen = stored(_choose(_neighbours(slices, labels_of), first, second), "word_classes")
+        last, chosen = chosen, stored(_choose(_neighbours(slices, labels_of), first, second), "word_classes")
+        if last is not None:
+            delete_stored(last)
         rows = chosen.where("slot < 0").groupBy("slot").agg(F.sum("value").alias("n")).toPandas()
         sums = np.zeros(SUMS, np.int64)
         sums[-1 - rows.slot.to_numpy(np.int64)] = rows.n

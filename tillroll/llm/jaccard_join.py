@@ -30,12 +30,17 @@ from tillroll.llm.id_filter import possible_matches
 from tillroll.llm.storage import stored
 from tillroll.llm.text_arrays import mix, shingles_of, text_buffer, text_slices, words_of
 
-# Sets of more parts than this send only the first PARTS of them.  Of the parts
-# of a pair right at the threshold a third or more agree, so the chance to miss
-# the pair is below one in a million; SPARE parts beyond the number that must
-# agree guard against agreeing parts that are empty.
-PARTS = 32
+# Agreeing parts must not all be empty.  So small sets have more parts than
+# shingles that may differ: the chance that all common shingles of a pair lie in
+# parts that differ is below MISSED.  Sets of more than PARTS parts send the first
+# PARTS of them; a third or more of the parts of a linked pair agree, so the
+# chance that none of these does is below MISSED as well.
+MISSED = 1e-10
+PARTS = 64
 SPARE = 2
+FEW_APART = 6
+# Numbers that keep the parts of a set apart from those of the next one.
+STRIDE = 1 << 20
 TILE_SETS = 4000
 TILE_SHINGLES = 4_000_000
 
@@ -58,7 +63,9 @@ class Threshold:
         """Parts for sets of this band and the next; 0 where only equal sets link."""
         largest = np.ceil(self.share ** -(band + 2.0)) + 1
         apart = np.floor((1 - self.share) / (1 + self.share) * 2 * largest).astype(np.int64)
-        return np.where(apart > 0, apart + 1 + SPARE, 0)
+        common = np.maximum(np.floor(apart * self.share / (1 - self.share)), 1)
+        safe = np.ceil(apart * MISSED ** (-1 / common)).astype(np.int64)
+        return np.where(apart > 0, np.maximum(apart + 1 + SPARE, np.where(apart <= FEW_APART, safe, 0)), 0)
 
     def linked(self, shared, sizes):
         """Whether ``shared`` common shingles suffice for sets of ``sizes`` in sum."""
@@ -85,15 +92,16 @@ def part_hashes(hashes: np.ndarray, ptr: np.ndarray, threshold: Threshold) -> tu
     for below in (0, 1):
         band = threshold.band(sizes) - below
         parts = threshold.parts(band)
-        part = np.where(parts[owner] > 0, spread % np.maximum(parts, 1).astype(np.uint64)[owner], PARTS).astype(np.int64)
-        sent = part < PARTS
-        key = owner[sent] * PARTS + part[sent]
+        part = np.where(parts[owner] > 0, spread % np.maximum(parts, 1).astype(np.uint64)[owner], STRIDE - 1).astype(np.int64)
+        few = np.floor((1 - threshold.share) / (1 + threshold.share) * 2 * sizes) < FEW_APART
+        sent = part < np.where(few, np.minimum(parts, STRIDE - 1), np.minimum(parts, PARTS))[owner]
+        key = owner[sent] * STRIDE + part[sent]
         order = np.argsort(key, kind="stable")
         key, starts = np.unique(key[order], return_index=True)
         if len(key):
             sums = np.add.reduceat(spread[sent][order], starts)
-            place = (band[key // PARTS] * PARTS + key % PARTS).astype(np.uint64)
-            found.append((mix(sums + mix(place + np.uint64(1))), key // PARTS))
+            place = (band[key // STRIDE] * STRIDE + key % STRIDE).astype(np.uint64)
+            found.append((mix(sums + mix(place + np.uint64(1))), key // STRIDE))
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     return np.concatenate([h for h, _ in found]), np.concatenate([o for _, o in found])

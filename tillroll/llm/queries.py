@@ -26,13 +26,14 @@ from tillroll.llm import (
     whitening,
 )
 from tillroll.llm.folds import fold
-from tillroll.session import checkpoint_dir, share_package
+from tillroll.llm.storage import prepare_session
+from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import new_version_path
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One Parquet table of the source folder."""
-    share_package(spark)
+    prepare_session(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 

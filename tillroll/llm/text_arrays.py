@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 
 _random = np.random.RandomState(20240229)
 _SPACE = np.zeros(256, dtype=bool)

@@ -7,8 +7,8 @@ words, longer runs being cut into overlapping parts, because one insult in a
 long text is enough.  Thresholds on a text's largest and most frequent
 distances are calibrated on labelled texts that the dictionaries have not seen.
 
-Toxic texts consist mostly of ordinary words.  So their dictionary is trained
-on the words that begin or end in a way common in toxic and rare in ordinary
+Toxic texts consist mostly of ordinary words.  So zstandard trains their
+dictionary on the words that begin or end in a way common in toxic and rare in ordinary
 texts; whole families of invented spellings are caught by what they share.
 """
 
@@ -30,11 +30,13 @@ from tillroll.llm.text_arrays import text_slices
 
 TOXIC_ROWS = 2000
 ORDINARY_ROWS = 4000
+SAMPLE_TEXT_BYTES = 65_536
 ORDINARY_BYTES = 16_384
 TOXIC_BYTES = 65_536
+SAMPLE_WORDS = 4
 ENDING = 5
 WINDOW, STEP = 48, 32
-CACHE_WORDS = 500_000
+CACHE_WORDS = 100_000
 
 # Every window is followed by these bytes, which all dictionaries end with:
 # zstandard leaves inputs of a few bytes uncompressed and searches no match in
@@ -80,10 +82,17 @@ def ordinary_dictionary(ordinary: list[bytes]) -> bytes:
 
 
 def toxic_dictionary(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
-    """The telling words, the most frequent last, where references are cheapest."""
-    counts = Counter(telling_words(toxic, ordinary))
-    ranked = sorted(counts, key=lambda w: (counts[w], w))
-    return (b" " + b" ".join(ranked) + b" ")[-TOXIC_BYTES:] if ranked else b""
+    """A dictionary trained on the telling words of toxic texts; empty if there are none.
+
+    Samples hold a few words each, so that the trainer sees which parts of words
+    recur.  With too few of them for training, the words themselves serve.
+    """
+    words = telling_words(toxic, ordinary)
+    samples = [b" " + b" ".join(words[k:k + SAMPLE_WORDS]) + b" " for k in range(0, len(words), SAMPLE_WORDS)]
+    try:
+        return zstandard.train_dictionary(TOXIC_BYTES, samples).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples)[-TOXIC_BYTES:]
 
 
 @dataclass
@@ -175,7 +184,10 @@ def fit_toxicity(toxic: list[str], ordinary: list[str], ordinary_weight: float =
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, ordinary_rows: int = ORDINARY_ROWS
 ) -> ToxicityModel:
-    """Fit on at most ``toxic_rows`` and ``ordinary_rows`` labelled whole texts.
+    """Fit on at most ``toxic_rows`` and ``ordinary_rows`` labelled texts, each whole.
+
+    Texts beyond SAMPLE_TEXT_BYTES bytes are not used for fitting, which bounds
+    what the driver holds.
 
     ``labels`` has doc_id and toxic (1, 0, or null: unknown).  Without labelled
     texts of both kinds the model gives every text 0.
@@ -183,7 +195,8 @@ def train_toxicity(
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = sample_ids(known.where("toxic = 1"), toxic_rows).union(sample_ids(known.where("toxic = 0"), ordinary_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null").orderBy("doc_id", "text").toPandas()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(
+        F.octet_length("text") <= SAMPLE_TEXT_BYTES).orderBy("doc_id", "text").toPandas()
     toxic, ordinary = (rows.text[rows.toxic == side].tolist() for side in (1, 0))
     share = [sizes.get(side, 0) / max(len(texts), 1) for side, texts in ((1, toxic), (0, ordinary))]
     return fit_toxicity(toxic, ordinary, share[1] / share[0] if share[0] else 1.0)
