@@ -53,3 +53,13 @@ def test_the_id_filter_keeps_every_match_and_little_else(spark):
     assert kept.where("doc_id % 40 = 0").count() == wanted.count()
     assert kept.count() < wanted.count() + 20
     assert possible_matches(docs, wanted.limit(0)).count() == 0
+
+
+def test_node_with_most_links(spark):
+    """A star, whose links lie in many tasks, with a chain behind it and pairs aside."""
+    star = [(1_000, other) for other in range(1_001, 6_000)]
+    chain = [(5_999, 999), (999, 7), (7, 6_500)]
+    pairs = [(n, n + 1) for n in range(10_000, 12_000, 2)]
+    rows = spark.createDataFrame(star + chain + pairs, "a long, b long").repartition(16)
+    got = dict(connected_components(rows).collect())
+    assert got == dict.fromkeys([7, 999, *range(1_000, 6_000), 6_500], 7) | {n: n - n % 2 for n in range(10_000, 12_000)}

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.storage import stored
 
 LOCAL_LINKS = 2_000_000
+# A node counts as heavy with more than this share of all links, so there are few of them.
+HEAVY_SHARE = 1 / 1000
 
 
 def contract(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +63,25 @@ def _finished(links: DataFrame) -> bool:
     return state.where("low != high or (low is not null and root > 0)").isEmpty()
 
 
+def _lowest(links: DataFrame) -> DataFrame:
+    """The smallest id that each node is linked to, itself included, and its number of links."""
+    return links.groupBy("node").agg(F.min("lower").alias("low"), F.count("*").alias("links")).select(
+        "node", F.least("node", "low").alias("low"), "links")
+
+
+def _with_lowest(links: DataFrame, lowest: DataFrame, total: int) -> DataFrame:
+    """``links`` with the ``low`` of their node.
+
+    Those of heavy nodes get it from a broadcast table, which has fewer than
+    1 / HEAVY_SHARE rows, and are dealt over all tasks of the join.
+    """
+    heavy = lowest.where(F.col("links") > max(total * HEAVY_SHARE, 1)).select("node", F.col("low").alias("known"))
+    spread = links.join(F.broadcast(heavy), "node", "left").withColumn(
+        "salt", F.when(F.col("known").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64("lower")))
+    others = lowest.select("node", F.lit(0).cast("long").alias("salt"), "low")
+    return spread.join(others, ["node", "salt"], "left").select("node", "lower", F.coalesce("known", "low").alias("low"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: node, component.
 
@@ -68,17 +89,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     contracted within each task first.  Every further pass lets each node hand
     the smallest id it knows to its larger neighbours, then to its smaller
     ones; both halves keep the components and shorten the paths, until each
-    node points at the smallest of its component.  A node with very many links
-    only adds rows to two joins.
+    node points at the smallest of its component.  The links of a node with
+    very many are spread over all tasks.
     """
     a, b = links.columns[:2]
     links = stored(_contract_partitions(links.select(a, b).where(F.col(a) != F.col(b))), "links")
     while not _finished(links):
+        total = 2 * links.count()
         both = links.union(links.select(F.col("lower").alias("node"), F.col("node").alias("lower")))
-        least = both.groupBy("node").agg(F.min("lower").alias("low")).select("node", F.least("node", "low").alias("low"))
-        up = both.where("lower > node").join(least, "node").select(F.col("lower").alias("node"), F.col("low").alias("lower"))
-        low = up.groupBy("node").agg(F.min("lower").alias("low"))
-        down = up.join(low, "node").where("lower != low").select(F.col("lower").alias("node"), F.col("low").alias("lower"))
+        up = _with_lowest(both, _lowest(both), total).where("lower > node").select(
+            F.col("lower").alias("node"), F.col("low").alias("lower"))
+        low = _lowest(up)
+        down = _with_lowest(up, low, total).where("lower != low").select(F.col("lower").alias("node"), F.col("low").alias("lower"))
         links = stored(_contract_partitions(down.union(low.select("node", F.col("low").alias("lower")))), "links")
     roots = links.select(F.col("lower").alias("node"), F.col("lower").alias("component"))
     return links.select("node", F.col("lower").alias("component")).union(roots).distinct()

@@ -208,7 +208,9 @@ def jaccard_components(docs: DataFrame, width: int = 3, percent: int = 90) -> Da
     ).select("set_a", "set_b", "first.*")
     parts = sets.select("doc_id", F.explode("parts").alias("part"))
     hubs = parts.groupBy("part").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub != last")
-    groups = connected_components(parts.join(hubs.select("part", "hub"), "part").select("doc_id", "hub"))
+    # Most parts of a document lead to the same few hubs, so its links are brought together before the search.
+    shared = parts.join(hubs.select("part", "hub"), "part").select("doc_id", "hub").repartition("doc_id")
+    groups = connected_components(shared)
 
     # Blocks of a group: large groups by band of size first, then by hash.
     sizes = described.select("doc_id", "n_shingles").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
