@@ -116,14 +116,17 @@ def completed(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_cancelled"))
 
 
-def clean_audit(y1: DataFrame, y2: DataFrame) -> DataFrame:
+def counted_lines(raw: DataFrame) -> DataFrame:
+    """Distinct raw lines, each with its number of ``copies``."""
+    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def clean_audit(y1: DataFrame, y2: DataFrame, distinct: DataFrame) -> DataFrame:
     """Row counts before and after each cleaning step.
 
-    Computed from one de-duplicated pass that keeps each distinct line's copy
-    count, so the raw lines are shuffled once.
+    ``distinct`` holds the ``counted_lines`` of both sheets.  Several counts
+    read it, so it had better be stored.
     """
-    raw = stack_sheets(y1, y2).select(*RAW_COLUMNS)
-    distinct = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     bad = F.col("description").eqNullSafe(F.lit(BAD_DEBT_DESCRIPTION))
     kept = distinct.where(~bad).drop("copies")
     modal = modal_descriptions(kept)
