@@ -78,7 +78,8 @@ def _with_lowest(links: DataFrame, lowest: DataFrame, total: int) -> DataFrame:
     heavy = lowest.where(F.col("links") > max(total * HEAVY_SHARE, 1)).select("node", F.col("low").alias("known"))
     spread = links.join(F.broadcast(heavy), "node", "left").withColumn(
         "salt", F.when(F.col("known").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64("lower")))
-    others = lowest.select("node", F.lit(0).cast("long").alias("salt"), "low")
+    # 0 for every row, but not as a literal: the optimizer would take that out of the join's keys.
+    others = lowest.select("node", F.pmod("links", F.lit(1)).alias("salt"), "low")
     return spread.join(others, ["node", "salt"], "left").select("node", "lower", F.coalesce("known", "low").alias("low"))
 
 
