@@ -228,7 +228,8 @@ def jaccard_components(docs: DataFrame, width: int = 3, percent: int = 90) -> Da
         "doc_id", "component", "band", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     ).select("doc_id", F.xxhash64("component", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
     texts = possible_matches(docs.select("doc_id", "text"), members).join(tiles, "doc_id")
-    links = connected_components(_compare_tiles(texts, width, threshold))
+    # Stored first: comparing and contracting in one task would need two Python workers for each core.
+    links = connected_components(stored(_compare_tiles(texts, width, threshold), "tile_links"))
 
     classes = sets.select("set_a", "set_b", F.col("doc_id").alias("node")).join(links, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component_id")
