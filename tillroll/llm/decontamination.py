@@ -7,8 +7,9 @@ Each passage is a query for all items whose BM25 score reaches a share of the
 score that the item gives itself:
 
 1. the best any item can get from a passage's terms rules out most passages;
-2. the best that a block of items can get rules out most blocks;
-3. only postings of the blocks left are added up.
+2. the best that a block of items can get, from maxima stored with the index,
+   rules out most blocks, whose postings are skipped;
+3. postings of the blocks left are added up.
 
 No bound is below the true score, so nothing above the threshold is lost.  A
 retrieved item counts as leaked if the passage holds enough of its question's
@@ -107,6 +108,12 @@ def _words(text: str) -> Words:
     return bare_words(*text_buffer(pa.array([text], pa.string())))
 
 
+def _spans(first: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The places from ``first[row]`` up to ``first[row + 1]`` of all ``rows``."""
+    sizes = first[rows + 1] - first[rows]
+    return np.repeat(first[rows] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 @dataclass
 class Item:
     item_id: int
@@ -139,23 +146,27 @@ class ItemIndex:
         impact = rarity[term] * count * (K1 + 1) / (count + norm[item])
         self.needed = score_share * np.bincount(item, impact, len(cut))
         order = np.lexsort((item, term))
-        self.item, self.impact, self.block = item[order], impact[order], item[order] // BLOCK_ITEMS
-        self.first = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
+        term, self.item, self.impact = term[order], item[order], impact[order]
+        self.first = np.searchsorted(term, np.arange(len(self.terms) + 1))
         self.term_bound = np.maximum.reduceat(self.impact, self.first[:-1]) if len(self.terms) else np.empty(0)
+        # Each term's postings lie in runs, one per block of items, whose best impact is kept.
+        block = self.item // BLOCK_ITEMS
+        first = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        self.run_block, self.run_postings = block[first], np.append(first, len(term))
+        self.run_bound = np.maximum.reduceat(self.impact, first) if len(first) else np.empty(0)
+        self.term_runs = np.searchsorted(term[first], np.arange(len(self.terms) + 1))
         starts = np.arange(0, len(cut), BLOCK_ITEMS)
         self.block_needed = np.minimum.reduceat(self.needed, starts) if len(cut) else np.empty(0)
 
     def retrieve(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """Items that reach their threshold for distinct ``terms``, with their scores."""
-        sizes = self.first[terms + 1] - self.first[terms]
-        spots = np.repeat(self.first[terms] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        block, impact = self.block[spots], self.impact[spots]
-        # Postings of a term lie in block order: the best of each run is the block's bound.
-        key = np.repeat(np.arange(len(terms)), sizes) * len(self.block_needed) + block
-        runs = np.flatnonzero(np.diff(key, prepend=-1))
-        bound = np.bincount(block[runs], np.maximum.reduceat(impact, runs), len(self.block_needed))
-        spots = spots[(bound >= self.block_needed - 1e-9)[block]]
-        scores = np.bincount(self.item[spots], self.impact[spots], len(self.items))
+        runs = _spans(self.term_runs, terms)
+        block = self.run_block[runs]
+        bound = np.bincount(block, self.run_bound[runs], len(self.block_needed))
+        postings = _spans(self.run_postings, runs[(bound >= self.block_needed - 1e-9)[block]])
+        if not len(postings):
+            return []
+        scores = np.bincount(self.item[postings], self.impact[postings], len(self.items))
         return [(int(k), float(scores[k])) for k in np.flatnonzero(scores >= self.needed - 1e-9)]
 
     def leaks(self, data: np.ndarray, offsets: np.ndarray) -> list[dict[int, dict]]:
