@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import iso_week, weekday_name, year_month
@@ -169,20 +169,36 @@ def clean_audit(y1: DataFrame, y2: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def data_profile(cleaned: DataFrame, purchase_lines: DataFrame) -> DataFrame:
-    """One-row profile of the cleaned lines."""
-    stats = cleaned.agg(
-        F.count(F.lit(1)).alias("rows"),
+    """One-row profile of the cleaned lines.
+
+    Lines are added up by order first, so that distinct counts pass over orders
+    and not over lines.
+    """
+    orders = cleaned.groupBy("invoice", "customer_id", "country").agg(
+        F.count(F.lit(1)).alias("n"),
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
+        F.count_if(F.col("is_cancelled")).alias("cancelled"),
+    )
+
+    def total(rows: Column | str) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0))
+
+    stats = orders.agg(
+        total("n").alias("rows"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
         F.countDistinct("customer_id").alias("customers"),
-        F.countDistinct("stock_code").alias("products"),
         F.countDistinct("country").alias("countries"),
         F.countDistinct("invoice").alias("invoices"),
-        F.count_if(F.col("is_cancelled")).alias("cancelled_rows"),
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer_rows"),
+        total("cancelled").alias("cancelled_rows"),
+        total(F.when(F.col("customer_id").isNull(), F.col("n"))).alias("null_customer_rows"),
     )
+    products = cleaned.agg(F.countDistinct("stock_code").alias("products"))
     n_purchases = purchase_lines.agg(F.count(F.lit(1)).alias("purchase_rows"))
-    return stats.crossJoin(n_purchases)
+    return stats.crossJoin(products).crossJoin(n_purchases).select(
+        "rows", "first_date", "last_date", "customers", "products", "countries", "invoices",
+        "cancelled_rows", "null_customer_rows", "purchase_rows")
 
 
 # DuckDB statement of the cleaned lines over views invoice_log_y1 and

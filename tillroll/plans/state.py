@@ -8,7 +8,6 @@ recorded since, also those of other applications.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from tillroll.operators import metrics
 from tillroll.plans.lines import lines_state, metrics_log
 from tillroll.schema import METRICS_COLUMNS
 from tillroll.session import output_dir
-from tillroll.sources.tables import new_version_path, publish_table, write_version
+from tillroll.sources.tables import new_version_path, publish_table, read_optional, write_version
 from tillroll.sources.versions import find_version, record_version, source_state
 
 METRICS_TABLE = "model_metrics"
@@ -54,13 +53,7 @@ def _changes_folder(spark: SparkSession, source_dir: str) -> str:
 
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
     """All changes below ``folder``, in whole; none if nothing was merged yet."""
-    try:
-        rows = spark.read.schema(metrics.CHANGES_SCHEMA).parquet(f"{folder}/*/*")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], metrics.CHANGES_SCHEMA)
-        raise
-    return rows
+    return read_optional(spark, f"{folder}/*/*", metrics.CHANGES_SCHEMA)
 
 
 def add_change(scores: DataFrame, folder: str, prefix: str | None = None) -> None:

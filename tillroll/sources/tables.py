@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -65,6 +66,16 @@ def write_step(df: DataFrame, name: str) -> DataFrame:
     return read_published(df.sparkSession, path, df.schema)
 
 
+def read_optional(spark: SparkSession, path: str, schema: T.StructType | str, file_format: str = "parquet") -> DataFrame:
+    """Read ``path``, or give an empty table of the same columns where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).format(file_format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a published version with its declared schema and column order."""
     df = spark.read.schema(schema).parquet(path)

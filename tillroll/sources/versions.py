@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import read_optional
+
 RECORD = "published_versions"
 RECORD_SCHEMA = "name string, source string, path string, published bigint"
 
@@ -32,12 +33,7 @@ def record_version(spark: SparkSession, root: str, name: str, source: str, path:
 
 def find_version(spark: SparkSession, root: str, name: str, source: str | None = None) -> str | None:
     """Folder of the newest version of ``name``, made from ``source`` if given; None if there is none."""
-    try:
-        found = spark.read.schema(RECORD_SCHEMA).json(f"{root}/{RECORD}").where(F.col("name") == name)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":  # nothing published yet
-            return None
-        raise
+    found = read_optional(spark, f"{root}/{RECORD}", RECORD_SCHEMA, "json").where(F.col("name") == name)
     if source is not None:
         found = found.where(F.col("source") == source)
     row = found.agg(F.max_by("path", "published")).first()
