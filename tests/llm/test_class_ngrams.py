@@ -69,3 +69,15 @@ def test_without_training_rows_and_without_rows(spark):
     row = class_ngrams.score_texts(docs, F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
     assert class_ngrams.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_sweep_exchanges_rows_of_arrays_and_not_rows_of_words(spark):
+    docs = spark.createDataFrame(list(enumerate(made_up_texts(300))), "doc_id long, text string").repartition(4)
+    coded = class_ngrams.code_corpus(docs, F.lit(True)).persist()
+    slices = coded.count()
+    near = class_ngrams._neighbours(coded, lambda one: np.zeros(len(one["words"])), slices)
+    even = np.ones((class_ngrams.CLASSES, class_ngrams.CLASSES))
+    chosen = class_ngrams._choose(near, even, even).where("slice >= 0")
+    assert near.count() <= slices**2 and chosen.count() <= slices**2
+    words = coded.agg(F.sum(F.size("words"))).first()[0]
+    assert chosen.agg(F.sum(F.size("places"))).first()[0] == words > slices**2

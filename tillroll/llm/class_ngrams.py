@@ -9,6 +9,8 @@ class of its own choice:
 2. In each sweep over the corpus the slices count the classes next to each word.
    The counts are summed per word, and every word takes the class whose
    neighbours fit its own best.  Only tables of classes reach the driver.
+   Words are dealt into as many buckets as there are slices, and what a slice and
+   a bucket tell each other is one row of arrays, not a row per word.
 
 A word never seen in training takes the class that most words of its ending have.
 
@@ -49,8 +51,8 @@ LEAST_GAIN = 0.002
 PAIRS = CLASSES * CLASSES
 SUMS = 2 * PAIRS + ENDINGS * CLASSES
 END = np.uint64(0x1F3D5B79A2C4E687)
-# A slot names a word of a slice: the slice's number, then the word's place in it.
-PLACE_BITS = 23
+# Words of a bucket whose neighbours are compared at once.
+WORDS_AT_ONCE = 1 << 14
 
 
 def _token_planes(places: np.ndarray) -> bytes:
@@ -208,31 +210,49 @@ def _pair_table(coded: DataFrame, labels_of: Callable[[dict[str, np.ndarray]], n
     return pairs.reshape(size, size)
 
 
-def _neighbours(coded: DataFrame, labels_of: Callable[[dict[str, np.ndarray]], np.ndarray]) -> DataFrame:
-    """One row per slice and word: how often each class stands before and after the word in training texts.
+def _neighbours(coded: DataFrame, labels_of: Callable[[dict[str, np.ndarray]], np.ndarray], buckets: int) -> DataFrame:
+    """One row per slice and bucket of words: how often each class stands before and after each word in training texts.
 
-    An entry of ``near`` is a count times 2 * CLASSES, plus the class, plus
-    CLASSES if it stands after the word.  A slice has so few tokens that 32 bits hold it.
+    ``places`` are the words' numbers in the slice, and ``sizes`` tells how many
+    entries of ``near`` each word has.  An entry is a count times 2 * CLASSES,
+    plus the class, plus CLASSES if it stands after the word.  A slice has so few
+    tokens that 32 bits hold it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for one in _slices(batches):
-            label = labels_of(one).astype(np.int64)
+            label = labels_of(one).astype(np.int32)
+            bucket = (one["words"].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
             kept = np.repeat(one["learn"].astype(bool), one["sizes"])
             first, second = one["before"][kept], one["tokens"][kept]
             key, n = np.unique(np.concatenate([
-                second * (2 * CLASSES) + label[first], first * (2 * CLASSES) + CLASSES + label[second],
+                rank[second] * np.int32(2 * CLASSES) + label[first],
+                rank[first] * np.int32(2 * CLASSES) + np.int32(CLASSES) + label[second],
             ]), return_counts=True)
-            ends = np.searchsorted(key, np.arange(len(label) + 1) * (2 * CLASSES))
-            near = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((n * (2 * CLASSES) + key % (2 * CLASSES)).astype(np.int32)))
-            slots = one["slice"] << PLACE_BITS | np.arange(len(label))
-            whole = pa.RecordBatch.from_arrays(
-                [pa.array(one["words"]), pa.array(slots), pa.array(one["endings"]), near], ["word", "slot", "ending", "near"]
-            )
-            for at in range(0, len(whole), 50_000):
-                yield whole.slice(at, 50_000)
+            near = (n * (2 * CLASSES) + key % (2 * CLASSES)).astype(np.int32)
+            ends = np.searchsorted(key, np.arange(len(order) + 1) * (2 * CLASSES))
+            used, starts = np.unique(bucket[order], return_index=True)
+            borders = np.append(starts, len(order))
 
-    return coded.mapInArrow(run, "word long, slot long, ending short, near array<int>")
+            def lists(values: np.ndarray, offsets: np.ndarray = borders) -> pa.Array:
+                return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+            yield pa.RecordBatch.from_pydict({
+                "bucket": pa.array(used),
+                "slice": pa.array(np.full(len(used), one["slice"], np.int64)),
+                "words": lists(one["words"][order]),
+                "places": lists(order.astype(np.int32)),
+                "endings": lists(one["endings"][order]),
+                "sizes": lists(np.diff(ends).astype(np.int16)),
+                "near": lists(near, ends[borders]),
+            })
+
+    return coded.mapInArrow(
+        run, "bucket long, slice long, words array<long>, places array<int>, endings array<short>, sizes array<short>, near array<int>"
+    )
 
 
 def best_classes(near: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -247,56 +267,66 @@ def best_classes(near: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.
 
 
 def _choose(near: DataFrame, first: np.ndarray, second: np.ndarray) -> DataFrame:
-    """The class and count of every word, for each slot, and the sums of the sweep.
+    """The class and count of every word, for each slice that has it, and the sums of the sweep.
 
-    A slot of 0 or more has its word's count times CLASSES plus the class as
-    ``value``.  The slot -1 - k has a part of the k-th of SUMS.
+    A row of a slice has the ``places`` of some of its known words, and as
+    ``values`` the words' counts times CLASSES plus their classes.  Rows of slice
+    -1 have parts of the SUMS.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(SUMS, np.int64)
 
-        def settled(rows: pa.RecordBatch) -> pa.RecordBatch:
-            words, endings, slots = (rows.column(n).to_numpy() for n in ("word", "ending", "slot"))
-            new = np.diff(words, prepend=words[0]) != 0
-            owner = np.cumsum(new)
-            lists = rows.column("near")
-            entries = lists.flatten().to_numpy().astype(np.int64)
-            entry_owner = np.repeat(owner, lists.value_lengths().to_numpy())
-            found = np.bincount(entry_owner * (2 * CLASSES) + entries % (2 * CLASSES), entries // (2 * CLASSES), (owner[-1] + 1) * 2 * CLASSES)
-            found = found.reshape(-1, 2 * CLASSES)
-            count = found[:, :CLASSES].sum(axis=1).astype(np.int64)
-            label = best_classes(found, first, second)
-            member = np.zeros((CLASSES, len(label)))
-            member[label, np.arange(len(label))] = 1
-            sums[:PAIRS] += (member @ found[:, CLASSES:]).astype(np.int64).ravel()
-            sums[PAIRS:2 * PAIRS] += (member @ found[:, :CLASSES]).astype(np.int64).T.ravel()
-            ending = endings[np.flatnonzero(np.diff(owner, prepend=-1))].astype(np.int64)
-            sums[2 * PAIRS:] += np.bincount((ending * CLASSES + label)[count > 0], minlength=ENDINGS * CLASSES)
-            known = count[owner] > 0
-            return pa.RecordBatch.from_arrays(
-                [pa.array(slots[known]), pa.array((count * CLASSES + label)[owner[known]])], ["slot", "value"]
-            )
-
-        held: list[pa.RecordBatch] = []  # rows of the last word, which may go on in the next batch
+        def settled(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+            columns = {name: pa.concat_arrays([r.column(name) for r in rows]) for name in rows[0].schema.names}
+            words, places, endings, sizes, near = (
+                columns[n].flatten().to_numpy() for n in ("words", "places", "endings", "sizes", "near"))
+            distinct, where, owner = np.unique(words, return_index=True, return_inverse=True)
+            entry_owner = np.repeat(owner, sizes)
+            value = np.zeros(len(distinct), np.int64)
+            for at in range(0, len(distinct), WORDS_AT_ONCE):
+                here = slice(at, at + WORDS_AT_ONCE)
+                part = (entry_owner >= at) & (entry_owner < at + WORDS_AT_ONCE)
+                spot, number = (entry_owner[part] - at) * (2 * CLASSES) + near[part] % (2 * CLASSES), near[part] // (2 * CLASSES)
+                found = np.bincount(spot, number, len(distinct[here]) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+                count = found[:, :CLASSES].sum(axis=1).astype(np.int64)
+                label = best_classes(found, first, second)
+                member = np.zeros((CLASSES, len(label)))
+                member[label, np.arange(len(label))] = 1
+                sums[:PAIRS] += (member @ found[:, CLASSES:]).astype(np.int64).ravel()
+                sums[PAIRS:2 * PAIRS] += (member @ found[:, :CLASSES]).astype(np.int64).T.ravel()
+                ending = endings[where[here]].astype(np.int64)
+                sums[2 * PAIRS:] += np.bincount((ending * CLASSES + label)[count > 0], minlength=ENDINGS * CLASSES)
+                value[here] = np.where(count > 0, count * CLASSES + label, 0)
+            known = value[owner] > 0
+            borders = np.append(0, np.cumsum(columns["words"].value_lengths().to_numpy()))
+            ends = pa.array(np.append(0, np.cumsum(known))[borders], pa.int32())
+            return pa.RecordBatch.from_arrays([
+                columns["slice"], pa.ListArray.from_arrays(ends, pa.array(places[known])),
+                pa.ListArray.from_arrays(ends, pa.array(value[owner[known]])),
+            ], ["slice", "places", "values"])
+
+        bucket, held = None, []
         for batch in batches:
-            if not len(batch):
-                continue
-            words = batch.column("word").to_numpy()
-            cut = int(np.searchsorted(words, words[-1]))
-            if held and held[0].column("word")[0].as_py() != words[0]:
-                yield settled(pa.concat_batches(held))
-                held = []
-            if cut:
-                yield settled(pa.concat_batches([*held, batch.slice(0, cut)]))
-                held = []
-            held.append(batch.slice(cut))
+            keys = batch.column("bucket").to_numpy()
+            borders = np.flatnonzero(np.diff(keys)) + 1
+            for a, b in zip([0, *borders], [*borders, len(keys)]):
+                if a == b:
+                    continue
+                if keys[a] != bucket:
+                    if held:
+                        yield settled(held)
+                    bucket, held = keys[a], []
+                held.append(batch.slice(a, b - a))
         if held:
-            yield settled(pa.concat_batches(held))
+            yield settled(held)
         seen = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(-1 - seen), pa.array(sums[seen])], ["slot", "value"])
+        yield pa.RecordBatch.from_arrays([
+            pa.array([-1], pa.int64()), pa.array([seen], pa.list_(pa.int32())), pa.array([sums[seen]], pa.list_(pa.int64())),
+        ], ["slice", "places", "values"])
 
-    return near.repartition("word").sortWithinPartitions("word").mapInArrow(run, "slot long, value long")
+    return near.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        run, "slice long, places array<int>, values array<long>")
 
 
 def _information(pairs: np.ndarray) -> float:
@@ -306,20 +336,19 @@ def _information(pairs: np.ndarray) -> float:
 
 
 def _with_labels(coded: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The slices with ``slots`` and ``values`` of their known words."""
-    answers = chosen.where("slot >= 0").groupBy(F.shiftright("slot", PLACE_BITS).alias("slice")).agg(
-        F.collect_list("slot").alias("slots"), F.collect_list("value").alias("values")
-    )
-    empty = F.array().cast("array<long>")
-    return coded.join(answers, "slice", "left").withColumns(
-        {"slots": F.coalesce("slots", empty), "values": F.coalesce("values", empty)}
+    """The slices with ``places`` and ``values`` of their known words."""
+    answers = chosen.where("slice >= 0").groupBy("slice").agg(F.collect_list(F.struct("places", "values")).alias("rows")).select(
+        "slice", F.flatten("rows.places").alias("places"), F.flatten("rows.values").alias("values")
     )
+    return coded.join(answers, "slice", "left").withColumns({
+        "places": F.coalesce("places", F.array().cast("array<int>")), "values": F.coalesce("values", F.array().cast("array<long>")),
+    })
 
 
 def _word_values(one: dict[str, np.ndarray]) -> np.ndarray:
     """Count times CLASSES plus class of each word of a slice; 0 for unknown words."""
     value = np.zeros(len(one["words"]), np.int64)
-    value[one["slots"] & ((1 << PLACE_BITS) - 1)] = one["values"]
+    value[one["places"]] = one["values"]
     return value
 
 
@@ -327,18 +356,21 @@ def _word_classes(one: dict[str, np.ndarray]) -> np.ndarray:
     return _word_values(one) % CLASSES
 
 
-def fit_classes(coded: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFrame]:
+def fit_classes(coded: DataFrame) -> tuple[ClassModel, DataFrame]:
     """Cluster all words of the training texts.
 
     Returns the statistics of words and classes, and the slices with the count
     and class of their words.
     """
-    known = counts.where("n > 0")
+    entry = F.explode(F.arrays_zip("words", "learnt")).alias("w")
+    uses = coded.select(entry).select(F.col("w.words").alias("word"), F.col("w.learnt").alias("n")).where("n > 0")
+    known = stored(uses.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     totals = known.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"),
         F.count(F.when(F.col("n") == 1, 1)).alias("once"), F.count(F.when(F.col("n") == 2, 1)).alias("twice"),
     ).first()
     top = [r.word for r in known.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    delete_stored(known)
     frequent = np.sort(np.array(top, np.int64))
     coded = coded.drop("learnt")
     pairs = _pair_table(coded, lambda one: word_units(frequent, one["words"], one["endings"]), UNITS)
@@ -347,20 +379,22 @@ def fit_classes(coded: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFr
     first = second = member.T @ pairs @ member
     reached = _information(first)
     slices, labels_of = coded, lambda one: start[word_units(frequent, one["words"], one["endings"])]
-    chosen = None
+    chosen, buckets = None, max(coded.count(), 1)
     for _ in range(SWEEPS):
-        last, chosen = chosen, stored(_choose(_neighbours(slices, labels_of), first, second), "word_classes")
+        last, chosen = chosen, stored(_choose(_neighbours(slices, labels_of, buckets), first, second), "word_classes")
         if last is not None:
             delete_stored(last)
-        rows = chosen.where("slot < 0").groupBy("slot").agg(F.sum("value").alias("n")).toPandas()
+        parts = chosen.where("slice < 0").select(F.explode(F.arrays_zip("places", "values")).alias("part"))
+        rows = parts.groupBy("part.places").agg(F.sum("part.values").alias("n")).toPandas()
         sums = np.zeros(SUMS, np.int64)
-        sums[-1 - rows.slot.to_numpy(np.int64)] = rows.n
+        sums[rows.places.to_numpy(np.int64)] = rows.n
         first, second = sums[:2 * PAIRS].reshape(2, CLASSES, CLASSES).astype(float)
         slices, labels_of = _with_labels(coded, chosen), _word_classes
         before, reached = reached, _information(first)
         if reached <= before * (1 + LEAST_GAIN):
             break
     slices = stored(slices, "labelled_slices")
+    delete_stored(chosen)
     table = _pair_table(slices, _word_classes, CLASSES)
     by_ending = sums[2 * PAIRS:].reshape(ENDINGS, CLASSES)
     unseen = np.where(by_ending.any(axis=1), by_ending.argmax(axis=1), by_ending.sum(axis=0).argmax())
@@ -382,9 +416,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     Without training rows every token is unknown.
     """
     coded = stored(code_corpus(docs, learn), "coded_slices")
-    entry = F.explode(F.arrays_zip("words", "learnt")).alias("w")
-    uses = coded.select(entry).select(F.col("w.words").alias("word"), F.col("w.learnt").alias("n"))
-    model, slices = fit_classes(coded, stored(uses.groupBy("word").agg(F.sum("n").alias("n")), "word_counts"))
+    model, slices = fit_classes(coded)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for one in _slices(batches):
