@@ -3,8 +3,8 @@
 Both jobs read sheet files from a landing folder with Structured Streaming.
 Exact repeats are dropped by a streaming de-duplication over all raw columns
 with no watermark: a repeat is recognised however late it arrives, so the
-de-duplication state keeps every distinct line seen (a RocksDB state store
-keeps it on disk rather than in executor memory).
+de-duplication state keeps a 128-bit digest of every distinct line seen (a
+RocksDB state store keeps it on disk rather than in executor memory).
 
 Sinks are idempotent per micro-batch: a batch writes only to the folder
 named by its batch id, and a batch replayed after a failure rewrites the
@@ -44,7 +44,10 @@ def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 64)
 
 def new_lines(stream: DataFrame) -> DataFrame:
     """Lines not seen before in any batch, bad-debt lines removed."""
-    return cleaning.remove_bad_debt(stream.dropDuplicates(RAW_COLUMNS))
+    # Nulls leave a hash as it is, so their places are hashed as well.
+    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in RAW_COLUMNS))
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), *RAW_COLUMNS, nulls) for seed in (1, 2)}
+    return cleaning.remove_bad_debt(stream.withColumns(digest).dropDuplicates(list(digest)).select(*RAW_COLUMNS))
 
 
 def _use_disk_state(spark: SparkSession) -> None:
