@@ -42,12 +42,16 @@ def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 64)
     )
 
 
-def new_lines(stream: DataFrame) -> DataFrame:
-    """Lines not seen before in any batch, bad-debt lines removed."""
+def new_lines(stream: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
+    """``columns`` of the lines not seen before in any batch, bad-debt lines removed.
+
+    Two lines are the same if all raw columns are equal, whichever are returned.
+    """
     # Nulls leave a hash as it is, so their places are hashed as well.
     nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in RAW_COLUMNS))
     digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), *RAW_COLUMNS, nulls) for seed in (1, 2)}
-    return cleaning.remove_bad_debt(stream.withColumns(digest).dropDuplicates(list(digest)).select(*RAW_COLUMNS))
+    kept = cleaning.remove_bad_debt(stream).withColumns(digest).select(*columns, *digest)
+    return kept.dropDuplicates(list(digest)).select(*columns)
 
 
 def _use_disk_state(spark: SparkSession) -> None:
@@ -104,9 +108,9 @@ class MonthlyRevenueStream:
     def run(self) -> DataFrame:
         """Process every file not processed yet, then return the per-month table."""
         _use_disk_state(self.spark)
-        lines = cleaning.add_derived(new_lines(line_stream(self.spark, self.landing)))
-        per_invoice = cleaning.completed(lines).groupBy("year_month", "invoice").agg(
-            F.sum("revenue").alias("revenue"))
+        completed = cleaning.completed(cleaning.add_derived(line_stream(self.spark, self.landing)))
+        lines = new_lines(completed, ["year_month", "invoice", "revenue"])
+        per_invoice = lines.groupBy("year_month", "invoice").agg(F.sum("revenue").alias("revenue"))
         writer = per_invoice.writeStream.outputMode("update").foreachBatch(self._write_batch)
         _run(writer, f"{self.checkpoint}/monthly_revenue")
         return self.result()
