@@ -50,3 +50,20 @@ def test_a_short_series_is_refused(spark):
     for rows in (weeks, weeks.limit(0)):
         with pytest.raises(ValueError, match="at least 28"):
             timeseries.sales_split(rows)
+
+
+def test_all_starts_of_kmeans_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    groups = np.vstack([rng.normal(c, 0.1, (50, 3)) for c in (-4, 0, 4)])
+    rows = [(i, *map(float, p)) for i, p in enumerate(groups)]
+    df = spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double")
+    passes, sums = [], segments._cluster_sums
+    monkeypatch.setattr(segments, "_cluster_sums", lambda points, runs: passes.append(len(runs)) or sums(points, runs))
+    found = segments.best_centres(df, (2, 3), starts=4)
+    assert passes[0] == 8 and len(passes) <= 100
+    assert sorted(found[3].tolist()) == pytest.approx(groups.reshape(3, 50, 3).mean(axis=1), rel=1e-9)
+    again = segments.best_centres(df.repartition(3), (2, 3), starts=4)
+    assert again[2] == pytest.approx(found[2])
+    # Only two customers differ, so there are two clusters at most.
+    twins = df.where("customer_id IN (0, 60)").union(df.where("customer_id = 0"))
+    assert len(segments.best_centres(twins, (3,), starts=2)[3]) == 2
