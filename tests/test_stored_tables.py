@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_matches_sql, data_dir
 from tillroll.operators import churn, cohorts
 from tillroll.plans import cleaning_jobs, customer_jobs, lines, state
-from tillroll.sources import versions
+from tillroll.sources import tables, versions
 
 
 @pytest.fixture()
@@ -58,3 +58,15 @@ def test_churn_drivers(spark):
     weights = spark.createDataFrame([(name, k - 2.0) for k, name in enumerate(churn.FEATURES)], "feature string, coefficient double")
     got = {r.feature: tuple(r)[1:] for r in churn.churn_drivers(dataset, weights).collect()}
     assert got == {name: (k - 2.0, "raises" if k >= 2 else "lowers", k + 1.0, float(k)) for k, name in enumerate(churn.FEATURES)}
+
+
+def test_stored_rows_are_copied_without_dealing_them_anew(spark, tmp_path):
+    """A copy has the rows of each folder in the order in which they were stored."""
+    rows = spark.range(1000).selectExpr("(id * 7919) % 1000 AS n", "id % 3 AS part").coalesce(1)
+    rows.write.partitionBy("part").parquet(f"{tmp_path}/first")
+    stored = spark.read.parquet(f"{tmp_path}/first")
+    copy, _ = tables.write_version(stored, str(tmp_path), "copy", ["part"], as_stored=True)
+    assert copy.count() == 1000
+    for part in range(3):
+        assert copy.where(f"part = {part}").collect() == stored.where(f"part = {part}").collect()
+    assert spark.conf.get(tables.WRITERS_CONF) == "0"
