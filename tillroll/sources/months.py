@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import year_month
 from tillroll.schema import LINES_COLUMNS, LINES_SCHEMA
-from tillroll.sources.tables import new_version_path
+from tillroll.sources.tables import new_version_path, write_as_stored
 from tillroll.sources.versions import find_version, record_version
 
 MANIFEST_SCHEMA = "year_month string, folder string, rows bigint, digest string"
@@ -52,7 +52,7 @@ def update_months(lines: DataFrame, root: str, name: str) -> DataFrame:
     """Make table ``name`` equal to ``lines``, writing only the months that differ.
 
     Returns one row per month of ``lines``: year_month, rows_before, rows_after
-    and changed.  ``lines`` is read twice, so start it from stored rows.
+    and changed.  ``lines`` is read twice, so start it from rows stored by month.
     """
     spark = lines.sparkSession
     current = read_manifest(spark, root, name)
@@ -61,8 +61,7 @@ def update_months(lines: DataFrame, root: str, name: str) -> DataFrame:
     changed = [m for m, row in after.items() if m not in before or row["digest"] != before[m]["digest"]]
     path = new_version_path(root, f"{name}_by_month")
     if changed:
-        new = lines.where(F.col("year_month").isin(changed)).hint("rebalance", "year_month")
-        new.write.partitionBy("year_month").parquet(f"{path}/rows")
+        write_as_stored(lines.where(F.col("year_month").isin(changed)), f"{path}/rows", "year_month")
     if changed or before.keys() != after.keys():
         manifest = [
             (m, f"{path}/rows/year_month={m}" if m in changed else before[m]["folder"], row["rows"], row["digest"])
